@@ -23,7 +23,10 @@ def fill_missing_text(extract: DataFrame, text_col: str = "reviewText") -> DataF
 
 def drop_incomplete(extract: DataFrame, required: tuple[str, ...] = ("id", "asin", "overall")) -> DataFrame:
     """Rows with a value in every required column."""
-    return extract.dropna(subset=list(required))
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return extract.where(cond)
 
 
 def clean_reviews(extract: DataFrame) -> DataFrame:

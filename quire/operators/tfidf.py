@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.text import tokenize
+from quire.sources.reviews import spread
 
 DEFAULT_VOCAB_SIZE = 1000
 # Above this many terms the vocabulary is not broadcast but joined by shuffle.
@@ -132,7 +133,11 @@ class TfidfRun:
     """The frames of one TF-IDF fit over cleaned reviews.
 
     ``reviews`` are cleaned reviews (``id, asin, overall, reviewText``); a row
-    id is added here so that repeated review ids stay separate rows.
+    id is added here so that repeated review ids stay separate rows.  The row
+    id is read in two branches of the plan (terms, and the join back to the
+    text), so it is assigned directly over ``reviews``, which must be
+    deterministic (a file scan and narrow steps on it); only then are the rows
+    spread over the cluster.
     """
 
     reviews: DataFrame
@@ -140,7 +145,7 @@ class TfidfRun:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return self.reviews.withColumn("uid", F.monotonically_increasing_id())
+        return spread(self.reviews.withColumn("uid", F.monotonically_increasing_id()))
 
     @cached_property
     def n_docs(self) -> Column:
@@ -167,6 +172,6 @@ class TfidfRun:
 
 def score_with_model(reviews: DataFrame, model: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """Scores cleaned reviews with a stored vocabulary and idf; nothing is refitted."""
-    keyed = reviews.withColumn("uid", F.monotonically_increasing_id())
+    keyed = spread(reviews.withColumn("uid", F.monotonically_increasing_id()))
     weights = weigh_terms(doc_terms(keyed), model, vocab_size)
     return assemble_features(keyed, weights)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.operators.cleaning import clean_reviews
 from quire.sources import meta
-from quire.sources.reviews import review_extract, spread
+from quire.sources.reviews import review_extract
 from quire.sources.tables import read_table
 
 
@@ -20,8 +21,14 @@ def extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned reviews of the TF-IDF job, spread over the cluster."""
-    return clean_reviews(spread(extract(spark, tables_dir)))
+    """The cleaned reviews of the TF-IDF job.
+
+    The completeness filter is stated on the stored columns so that it reaches
+    the Parquet scan.
+    """
+    reviews = historical_reviews(spark, tables_dir).where(
+        F.col("id").isNotNull() & F.col("asin").isNotNull() & F.col("review_rating").isNotNull())
+    return clean_reviews(review_extract(reviews))
 
 
 def meta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

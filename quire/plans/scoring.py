@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import tfidf as tf_ops
+from quire.operators.cleaning import clean_reviews
+from quire.sources.reviews import review_extract
 from quire.operators.stats import rating_histogram as _histogram
 from quire.plans import inputs
 from quire.plans.tfidf_job import run_tfidf_job, tfidf_results
@@ -113,9 +115,7 @@ def split_cleaned(spark: SparkSession, tables_dir: str, split: dt.datetime = DEF
     reviews = inputs.historical_reviews(spark, tables_dir)
     before = reviews.where(F.col("added_at") < F.lit(split))
     after = reviews.where(F.col("added_at") >= F.lit(split))
-    from quire.operators.cleaning import clean_reviews
-    from quire.sources.reviews import review_extract, spread
-    return (clean_reviews(spread(review_extract(before))), clean_reviews(spread(review_extract(after))))
+    return clean_reviews(review_extract(before)), clean_reviews(review_extract(after))
 
 
 def store_model(run: tf_ops.TfidfRun, path: str) -> None:

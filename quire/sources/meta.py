@@ -32,8 +32,10 @@ def _string_field(v: Column, path: str) -> Column:
 
 
 def _price_text(v: Column) -> Column:
+    """A string price as it is; a number in the shortest form that reads back as the same double."""
     t = _json_type(v, "$.price")
-    return F.when((t == "STRING") | _is_number(t), F.try_variant_get(v, "$.price", "string"))
+    return (F.when(t == "STRING", F.try_variant_get(v, "$.price", "string"))
+            .when(_is_number(t), F.try_variant_get(v, "$.price", "double").cast("string")))
 
 
 def _price_value(v: Column) -> Column:
