@@ -109,7 +109,7 @@ def weigh_terms(terms: DataFrame, vocabulary: DataFrame, vocab_size: int = DEFAU
         *keep, "term_index", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
-def assemble_features(reviews: DataFrame, weights: DataFrame, key: str = "uid") -> DataFrame:
+def assemble_features(reviews: DataFrame, weights: DataFrame, key: str = "uid", keep_key: bool = False) -> DataFrame:
     """Scored reviews: aligned index, word and weight arrays, sorted by index.
 
     A review with no vocabulary term gets size 0 and empty arrays, never NULL.
@@ -119,7 +119,7 @@ def assemble_features(reviews: DataFrame, weights: DataFrame, key: str = "uid")
     joined = reviews.join(per_review, key, "left")
     f = F.coalesce(F.col("features"), F.array().cast(T.ArrayType(_FEATURE)))
     return joined.select(
-        "id", "reviewText",
+        *([key] if keep_key else []), "id", "reviewText",
         F.size(f).cast("int").alias("feature_indices_size"),
         F.transform(f, lambda x: x["term_index"]).alias("feature_indices"),
         F.transform(f, lambda x: x["term"]).alias("feature_indices_words"),
@@ -168,6 +168,11 @@ class TfidfRun:
     def scored(self) -> DataFrame:
         return assemble_features(self.keyed, self.weights)
 
+    @cached_property
+    def scored_keyed(self) -> DataFrame:
+        """The scored reviews with their row id ``uid``."""
+        return assemble_features(self.keyed, self.weights, keep_key=True)
+
 
 
 def score_with_model(reviews: DataFrame, model: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:

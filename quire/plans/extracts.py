@@ -49,3 +49,13 @@ def drop_incomplete_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_review_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = assign_uid(inputs.cleaned(spark, tables_dir))
     return cleaned.select("uid", "id", "asin", "overall", "reviewText")
+
+
+def incremental_review_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stages the monthly increments, stopping once midway and resuming, and reads the staging."""
+    from quire.sources import increments
+    staging = f"{scratch_path(spark, 'incremental')}/reviews"
+    reviews = inputs.historical_reviews(spark, tables_dir)
+    increments.run_increments(spark, reviews, staging, max_runs=len(increments.DEFAULT_CUTOFFS) // 2)
+    increments.run_increments(spark, reviews, staging)
+    return increments.read_increments(spark, staging)

@@ -81,7 +81,7 @@ def write_staged_reviews(extract: DataFrame, path: str, mode: str = "overwrite",
      .csv(path))
 
 
-def read_staged_reviews(spark: SparkSession, path: str) -> DataFrame:
+def read_staged_reviews(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A staged extract, bound by position to four text columns."""
     return (spark.read.schema(REVIEW_EXTRACT)
             .option("header", "false")
