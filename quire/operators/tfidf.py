@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quire.functions.text import tokenize
+from quire.session import shared_dir
 from quire.sources.reviews import spread
 
 DEFAULT_VOCAB_SIZE = 1000
@@ -128,6 +129,26 @@ def assemble_features(reviews: DataFrame, weights: DataFrame, key: str = "uid",
     )
 
 
+def _has_shuffle(df: DataFrame) -> bool:
+    """Whether computing ``df`` involves an exchange, which may order rows differently each time."""
+    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def with_row_ids(reviews: DataFrame, name: str = "uid") -> DataFrame:
+    """``reviews`` with a unique row id that every branch of a plan sees alike.
+
+    Over a file scan and narrow steps the ids are recomputed identically; if
+    ``reviews`` involves a shuffle the rows with their ids are checkpointed in
+    the shared checkpoint folder first.  The rows are then spread over the
+    cluster.
+    """
+    keyed = reviews.withColumn(name, F.monotonically_increasing_id())
+    if _has_shuffle(reviews):
+        shared_dir(reviews.sparkSession)
+        keyed = keyed.checkpoint(eager=True)
+    return spread(keyed)
+
+
 @dataclass
 class TfidfRun:
     """The frames of one TF-IDF fit over cleaned reviews.
@@ -145,7 +166,7 @@ class TfidfRun:
 
     @cached_property
     def keyed(self) -> DataFrame:
-        return spread(self.reviews.withColumn("uid", F.monotonically_increasing_id()))
+        return with_row_ids(self.reviews)
 
     @cached_property
     def n_docs(self) -> Column:
@@ -177,6 +198,6 @@ class TfidfRun:
 
 def score_with_model(reviews: DataFrame, model: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """Scores cleaned reviews with a stored vocabulary and idf; nothing is refitted."""
-    keyed = spread(reviews.withColumn("uid", F.monotonically_increasing_id()))
+    keyed = with_row_ids(reviews)
     weights = weigh_terms(doc_terms(keyed), model, vocab_size)
     return assemble_features(keyed, weights)

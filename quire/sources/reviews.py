@@ -25,6 +25,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "lineSep": "\n",
 }
 
 
