@@ -12,9 +12,11 @@ The plan has one wide shuffle over text data, the vocabulary fit:
 3. The vocabulary is broadcast (its size is bounded by ``vocab_size``) into a
    hash join with the ``(review, term, tf)`` rows, giving the weights with no
    shuffle of the big side.
-4. The weights of each review are gathered into arrays (at most
-   ``vocab_size`` entries per review) and joined back to the review rows by
-   their row id.
+4. For the scored reviews, each review's id, rating and text ride on its
+   first term row, so one aggregation by row id gathers the arrays (at most
+   ``vocab_size`` entries per review) with no join back to the text; rows
+   of one review sit together, so the map-side partial aggregate already
+   collapses them to one row per review before the exchange.
 
 ``N`` is a scalar subquery over the cleaned reviews, so reviews without any
 vocabulary term still count and still come out, with empty arrays.
@@ -43,7 +45,7 @@ _FEATURE = T.StructType([
     T.StructField("weight", T.DoubleType()),
 ])
 def doc_terms(reviews: DataFrame, key: str = "uid", text_col: str = "reviewText",
-              carry: tuple[str, ...] = ()) -> DataFrame:
+              carry: tuple[str, ...] = (), first_only: tuple[str, ...] = ()) -> DataFrame:
     """One row per review and distinct token: ``(key, *carry, term, tf)``.  Narrow.
 
     Sorting the tokens of a review puts equal ones next to each other; each run
@@ -52,10 +54,14 @@ def doc_terms(reviews: DataFrame, key: str = "uid", text_col: str = "reviewText"
     re-evaluating the sort for every element.  ``carry`` names small review
     columns (id, product, rating) kept beside each term, so later per-review
     figures need no join back to the reviews.
+
+    With ``first_only`` the named columns are kept on the review's first row
+    only (NULL on the others, flagged by ``first``), and a review without
+    tokens keeps one row with a NULL term, so that the review's own columns
+    travel once with its terms.
     """
-    keep = [F.col(key), *[F.col(c) for c in carry]]
-    names = [key, *carry]
-    sorted_tokens = reviews.select(*keep, F.array_sort(tokenize(F.col(text_col))).alias("_tokens"))
+    names = [key, *carry, *[c for c in first_only if c not in carry]]
+    sorted_tokens = reviews.select(*names, F.array_sort(tokenize(F.col(text_col))).alias("_tokens"))
     tokens = F.col("_tokens")
     n = F.size(tokens)
     with_starts = sorted_tokens.select(
@@ -66,8 +72,14 @@ def doc_terms(reviews: DataFrame, key: str = "uid", text_col: str = "reviewText"
     starts = F.col("_starts")
     runs = F.transform(starts, lambda p, j: F.struct(
         F.try_element_at(tokens, p).alias("term"),
-        (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - p).cast("bigint").alias("tf")))
-    return with_starts.select(*names, F.inline(runs))
+        (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - p).cast("bigint").alias("tf"),
+        (j == 0).alias("first")))
+    if not first_only:
+        return with_starts.select(key, *carry, F.inline(runs)).drop("first")
+    rows = with_starts.select(*names, F.inline_outer(runs))
+    first = F.coalesce(F.col("first"), F.lit(True))
+    return rows.select(key, *carry, "term", "tf", first.alias("first"),
+                       *[F.when(first, F.col(c)).alias(c) for c in first_only if c not in carry])
 
 
 def document_count(reviews: DataFrame) -> Column:
@@ -110,25 +122,6 @@ def weigh_terms(terms: DataFrame, vocabulary: DataFrame, vocab_size: int = DEFAU
         *keep, "term_index", "term", "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
-def assemble_features(reviews: DataFrame, weights: DataFrame, key: str = "uid", keep_key: bool = False) -> DataFrame:
-    """Scored reviews: aligned index, word and weight arrays, sorted by index.
-
-    A review with no vocabulary term gets size 0 and empty arrays, never NULL.
-    """
-    per_review = weights.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("term_index", "term", "weight"))).alias("features"))
-    joined = reviews.join(per_review, key, "left")
-    f = F.coalesce(F.col("features"), F.array().cast(T.ArrayType(_FEATURE)))
-    return joined.select(
-        *([key] if keep_key else []), "id", "reviewText",
-        F.size(f).cast("int").alias("feature_indices_size"),
-        F.transform(f, lambda x: x["term_index"]).alias("feature_indices"),
-        F.transform(f, lambda x: x["term"]).alias("feature_indices_words"),
-        F.transform(f, lambda x: x["weight"].cast("float")).alias("feature_values"),
-        "overall",
-    )
-
-
 def _has_shuffle(df: DataFrame) -> bool:
     """Whether computing ``df`` involves an exchange, which may order rows differently each time."""
     return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
@@ -149,6 +142,36 @@ def with_row_ids(reviews: DataFrame, name: str = "uid") -> DataFrame:
     return spread(keyed)
 
 
+def score_reviews(keyed: DataFrame, vocabulary: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE,
+                  key: str = "uid", keep_key: bool = False) -> DataFrame:
+    """Scored reviews in one pass over the review rows: no join back to the text.
+
+    Each review's id, rating and text ride on its first term row; after the
+    broadcast join with the vocabulary only vocabulary terms and first rows
+    remain, and one aggregation by row id (partially aggregated where the rows
+    of a review already sit together) gathers the arrays.
+    """
+    rows = doc_terms(keyed, key=key, first_only=("id", "overall", "reviewText"))
+    model = _small(vocabulary.select("term", "term_index", "idf"), vocab_size)
+    joined = rows.join(model, "term", "left").where(F.col("term_index").isNotNull() | F.col("first"))
+    feature = F.when(F.col("term_index").isNotNull(), F.struct(
+        "term_index", "term", (F.col("tf") * F.col("idf")).alias("weight")))
+    per_review = joined.groupBy(key).agg(
+        F.first("id", ignorenulls=True).alias("id"),
+        F.first("reviewText", ignorenulls=True).alias("reviewText"),
+        F.first("overall", ignorenulls=True).alias("overall"),
+        F.array_sort(F.collect_list(feature)).alias("features"))
+    f = F.coalesce(F.col("features"), F.array().cast(T.ArrayType(_FEATURE)))
+    return per_review.select(
+        *([key] if keep_key else []), "id", "reviewText",
+        F.size(f).cast("int").alias("feature_indices_size"),
+        F.transform(f, lambda x: x["term_index"]).alias("feature_indices"),
+        F.transform(f, lambda x: x["term"]).alias("feature_indices_words"),
+        F.transform(f, lambda x: x["weight"].cast("float")).alias("feature_values"),
+        "overall",
+    )
+
+
 @dataclass
 class TfidfRun:
     """The frames of one TF-IDF fit over cleaned reviews.
@@ -187,17 +210,15 @@ class TfidfRun:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return assemble_features(self.keyed, self.weights)
+        return score_reviews(self.keyed, self.vocabulary, self.vocab_size)
 
     @cached_property
     def scored_keyed(self) -> DataFrame:
         """The scored reviews with their row id ``uid``."""
-        return assemble_features(self.keyed, self.weights, keep_key=True)
+        return score_reviews(self.keyed, self.vocabulary, self.vocab_size, keep_key=True)
 
 
 
 def score_with_model(reviews: DataFrame, model: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """Scores cleaned reviews with a stored vocabulary and idf; nothing is refitted."""
-    keyed = with_row_ids(reviews)
-    weights = weigh_terms(doc_terms(keyed), model, vocab_size)
-    return assemble_features(keyed, weights)
+    return score_reviews(with_row_ids(reviews), model, vocab_size)
