@@ -38,17 +38,28 @@ def filter_by_feature_length(tfidf: DataFrame, n: int | str | None) -> DataFrame
     return tfidf.where(F.col("feature_indices_size") == F.lit(int(n)))
 
 
+def check_filter(filter_name: str | None, value=None) -> None:
+    """Raises ValueError for an unknown filter or a missing or malformed value."""
+    if filter_name is None:
+        return
+    if filter_name not in FILTERS:
+        raise ValueError(f"unknown filter {filter_name!r}; expected one of {', '.join(FILTERS)}")
+    if value is None or value == "":
+        raise ValueError(f"filter {filter_name} needs a value")
+    if filter_name == "featureLength" and not (str(value).isascii() and str(value).isdigit()):
+        raise ValueError("the feature count must be a non-negative integer")
+
+
 def apply_filter(tfidf: DataFrame, filter_name: str | None, value=None) -> DataFrame:
     """The rows matching one named filter, or all rows when ``filter_name`` is None."""
+    check_filter(filter_name, value)
     if filter_name is None:
         return tfidf
     if filter_name == "reviewId":
         return filter_by_id(tfidf, value)
     if filter_name == "reviewText":
         return filter_by_text(tfidf, value)
-    if filter_name == "featureLength":
-        return filter_by_feature_length(tfidf, value)
-    raise ValueError(f"unknown filter {filter_name!r}; expected one of {', '.join(FILTERS)}")
+    return filter_by_feature_length(tfidf, value)
 
 
 def check_page(page_num: int, page_size: int) -> tuple[int, int]:
@@ -63,7 +74,7 @@ def page(df: DataFrame, page_num: int, page_size: int, id_col: str = "id") -> Da
     """One page of ``df`` in id order, with ``position`` counted from 1."""
     page_num, page_size = check_page(page_num, page_size)
     offset = (page_num - 1) * page_size
-    keys = id_sort_keys(id_col)
+    keys = id_sort_keys(id_col) + ([F.col("uid")] if "uid" in df.columns else [])
     rows = df.orderBy(*keys).offset(offset).limit(page_size)
     # The window sees at most page_size rows.
     return rows.withColumn("position", F.row_number().over(Window.orderBy(*keys)) + F.lit(offset))

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.session import ship_package
+
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     """One row: the estimated number of distinct non-null values of ``column``."""
@@ -63,6 +65,7 @@ def frequent_terms(term_counts: DataFrame, k: int = 1000, epsilon: float = 0.001
     is returned.
     """
     capacity = max(2 * k, math.ceil(2 / epsilon))
+    ship_package(term_counts.sparkSession)
     summaries = term_counts.select("term", "tf").mapInPandas(
         _misra_gries(capacity), "term string, count long")
     merged = summaries.groupBy("term").agg(F.sum("count").alias("est_count"))

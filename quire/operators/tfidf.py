@@ -172,6 +172,17 @@ def score_reviews(keyed: DataFrame, vocabulary: DataFrame, vocab_size: int = DEF
     )
 
 
+def feature_counts(keyed: DataFrame, vocabulary: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE,
+                   key: str = "uid", columns: tuple[str, ...] = ("id", "overall", "reviewText")) -> DataFrame:
+    """``(key, *columns, feature_indices_size)`` of every review, without the feature arrays."""
+    rows = doc_terms(keyed, key=key, first_only=columns)
+    model = _small(vocabulary.select("term", "term_index"), vocab_size)
+    joined = rows.join(model, "term", "left").where(F.col("term_index").isNotNull() | F.col("first"))
+    return joined.groupBy(key).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in columns],
+        F.count("term_index").cast("int").alias("feature_indices_size"))
+
+
 @dataclass
 class TfidfRun:
     """The frames of one TF-IDF fit over cleaned reviews.
@@ -212,6 +223,15 @@ class TfidfRun:
     def scored(self) -> DataFrame:
         return score_reviews(self.keyed, self.vocabulary, self.vocab_size)
 
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """Every review's id, text, rating and feature count, keyed by ``uid``."""
+        return feature_counts(self.keyed, self.vocabulary, self.vocab_size)
+
+    def score(self, rows: DataFrame, keep_key: bool = False) -> DataFrame:
+        """Scores some of ``keyed``'s rows (for example one page) with this run's vocabulary."""
+        return score_reviews(rows, self.vocabulary, self.vocab_size, keep_key=keep_key)
+
     @cached_property
     def scored_keyed(self) -> DataFrame:
         """The scored reviews with their row id ``uid``."""

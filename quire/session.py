@@ -69,3 +69,32 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """``df`` checkpointed in the shared folder: computed once, lineage cut.
+
+    For results that several branches of a plan read, so the work behind them
+    is not repeated and a lost executor re-reads stored data.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python workers, once per Spark context.
+
+    Operators that run pandas functions on executors call this, the same as
+    passing the package with ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_quire_shipped", False):
+        return
+    import os
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="quire-py-"), "quire"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    sc._quire_shipped = True
