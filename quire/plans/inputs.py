@@ -20,15 +20,17 @@ def extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review_extract(historical_reviews(spark, tables_dir))
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleaned(spark: SparkSession, tables_dir: str, keep_id_value: bool = False) -> DataFrame:
     """The cleaned reviews of the TF-IDF job.
 
     The completeness filter is stated on the stored columns so that it reaches
-    the Parquet scan.
+    the Parquet scan.  ``keep_id_value`` keeps the stored integer id as
+    ``id_value`` for filters that can be pushed to the scan.
     """
     reviews = historical_reviews(spark, tables_dir).where(
         F.col("id").isNotNull() & F.col("asin").isNotNull() & F.col("review_rating").isNotNull())
-    return clean_reviews(review_extract(reviews))
+    extract = review_extract(reviews, keep_id_value=keep_id_value)
+    return clean_reviews(extract)
 
 
 def meta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,13 +29,18 @@ CSV_DIALECT = {
 }
 
 
-def review_extract(historical_reviews: DataFrame) -> DataFrame:
-    """The four extract columns of every review row, repeats kept, as text."""
+def review_extract(historical_reviews: DataFrame, keep_id_value: bool = False) -> DataFrame:
+    """The four extract columns of every review row, repeats kept, as text.
+
+    ``keep_id_value`` also keeps the stored integer id as ``id_value``, for
+    filters on the id that should reach the scan.
+    """
     return historical_reviews.select(
         F.col("id").cast("string").alias("id"),
         F.col("asin"),
         rating_text("review_rating").alias("overall"),
         F.col("review_text").alias("reviewText"),
+        *([F.col("id").alias("id_value")] if keep_id_value else []),
     )
 
 
