@@ -166,3 +166,30 @@ def product_review_summary(historical_reviews: DataFrame) -> DataFrame:
                  F.count_if(label == "positive").alias("positive"),
                  F.count_if(label == "neutral").alias("neutral"),
                  F.count_if(label == "negative").alias("negative")))
+
+
+def reviewer_activity(historical_reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews, products, mean rating, helpfulness votes, first and last review day.
+
+    Prolific reviewers are skewed; every figure is a partial aggregate, and
+    the distinct product count is planned by Spark as a two-level aggregate.
+    """
+    helpful, total = F.sum("helpful_votes"), F.sum("total_votes")
+    return (historical_reviews.where(F.col("reviewer_id").isNotNull()).groupBy("reviewer_id")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_distinct("asin").alias("products"),
+                 F.avg("review_rating").alias("mean_rating"),
+                 F.coalesce(helpful, F.lit(0)).cast("bigint").alias("helpful_votes"),
+                 F.coalesce(total, F.lit(0)).cast("bigint").alias("total_votes"),
+                 F.when(total > 0, helpful / total).alias("helpful_share"),
+                 F.min("review_time").alias("first_review"),
+                 F.max("review_time").alias("last_review")))
+
+
+def helpfulness_by_rating(historical_reviews: DataFrame) -> DataFrame:
+    """Per rating text (NULL as one group): reviews, voted reviews and the helpful share of votes."""
+    helpful, total = F.sum("helpful_votes"), F.sum("total_votes")
+    return (historical_reviews.groupBy(F.col("review_rating").cast("string").alias("overall"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(F.col("total_votes") > 0).alias("voted_reviews"),
+                 F.when(total > 0, helpful / total).alias("helpful_share")))

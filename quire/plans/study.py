@@ -82,3 +82,11 @@ def review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = inputs.historical_reviews(spark, tables_dir)
     return reviews.select("id", "asin", text_length("review_text").cast("int").alias("text_length"))
+
+
+def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.reviewer_activity(inputs.historical_reviews(spark, tables_dir))
+
+
+def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.helpfulness_by_rating(inputs.historical_reviews(spark, tables_dir))
