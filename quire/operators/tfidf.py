@@ -187,8 +187,9 @@ def feature_counts(keyed: DataFrame, vocabulary: DataFrame, vocab_size: int = DE
 class TfidfRun:
     """The frames of one TF-IDF fit over cleaned reviews.
 
-    ``reviews`` are cleaned reviews (``id, asin, overall, reviewText``); a row
-    id is added here so that repeated review ids stay separate rows.  The row
+    ``reviews`` are cleaned reviews (``id, asin, overall, reviewText``);
+    ``known_count`` is their number when the caller already has it (saving a
+    pass over the reviews).  A row id is added here so that repeated review ids stay separate rows.  The row
     id is read in two branches of the plan (terms, and the join back to the
     text), so it is assigned directly over ``reviews``, which must be
     deterministic (a file scan and narrow steps on it); only then are the rows
@@ -197,6 +198,7 @@ class TfidfRun:
 
     reviews: DataFrame
     vocab_size: int = DEFAULT_VOCAB_SIZE
+    known_count: int | None = None
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -204,6 +206,9 @@ class TfidfRun:
 
     @cached_property
     def n_docs(self) -> Column:
+        """N: a known count if the caller has one, else a scalar subquery."""
+        if self.known_count is not None:
+            return F.lit(self.known_count).cast("bigint")
         return document_count(self.reviews)
 
     @cached_property
