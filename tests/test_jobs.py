@@ -44,3 +44,12 @@ def test_incremental_extract_resumes_without_loss_or_repeats(spark, sf0001, scra
     last = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)
     expected = sorted(map(tuple, review_extract(reviews.where(F.col("added_at") <= F.lit(last))).collect()), key=repr)
     assert got == expected
+
+
+def test_review_uids_are_unique_and_rows_unchanged(spark, sf001):
+    from quire.plans import extracts, inputs
+    rows = extracts.assign_review_uid(spark, sf001).collect()
+    uids = [r["uid"] for r in rows]
+    assert None not in uids and len(set(uids)) == len(uids)
+    cleaned = sorted(map(tuple, inputs.cleaned(spark, sf001).select("id", "asin", "overall", "reviewText").collect()), key=repr)
+    assert sorted(((r["id"], r["asin"], r["overall"], r["reviewText"]) for r in rows), key=repr) == cleaned
