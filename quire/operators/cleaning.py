@@ -7,7 +7,7 @@ two must not share one cleaning step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import has_token
@@ -57,7 +57,11 @@ def review_checks(historical_reviews: DataFrame) -> DataFrame:
     """
     cols = [c for c in REVIEW_COLUMNS if c in historical_reviews.columns]
     counted = historical_reviews.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    variants = F.count(F.lit(1)).over(Window.partitionBy("id"))
+    # Distinct rows per id: an aggregate and a join rather than a window, so
+    # an id with very many variants is not one task's group.
+    per_id = counted.groupBy("id").agg(F.count(F.lit(1)).alias("_variants"))
+    counted = counted.join(per_id, counted["id"].eqNullSafe(per_id["id"])).drop(per_id["id"])
+    variants = F.col("_variants")
     rating = F.col("review_rating")
     reasons = F.array_compact(F.array(
         F.when(F.col("asin").isNull(), F.lit("asin_missing")),
@@ -66,7 +70,7 @@ def review_checks(historical_reviews: DataFrame) -> DataFrame:
         F.when(F.coalesce(~has_token("review_text"), F.lit(True)), F.lit("text_missing")),
         F.when(variants > 1, F.lit("id_conflict")),
     ))
-    return counted.withColumn("reasons", reasons)
+    return counted.withColumn("reasons", reasons).drop("_variants")
 
 
 def quarantine_summary(checked: DataFrame) -> DataFrame:
