@@ -123,8 +123,14 @@ def weigh_terms(terms: DataFrame, vocabulary: DataFrame, vocab_size: int = DEFAU
 
 
 def _has_shuffle(df: DataFrame) -> bool:
-    """Whether computing ``df`` involves an exchange, which may order rows differently each time."""
-    return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    """Whether computing ``df`` involves an exchange, which may order rows differently each time.
+
+    When the plan cannot be inspected the answer is yes, the safe side.
+    """
+    try:
+        return "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    except AttributeError:
+        return True
 
 
 def with_row_ids(reviews: DataFrame, name: str = "uid") -> DataFrame:

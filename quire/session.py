@@ -87,14 +87,17 @@ def ship_package(spark: SparkSession) -> None:
     Operators that run pandas functions on executors call this, the same as
     passing the package with ``--py-files``.
     """
-    sc = spark.sparkContext
-    if getattr(sc, "_quire_shipped", False):
-        return
     import os
     import shutil
+    holder = getattr(spark, "_sc", None) or spark
+    if getattr(holder, "_quire_shipped", False):
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = shutil.make_archive(
         os.path.join(tempfile.mkdtemp(prefix="quire-py-"), "quire"), "zip",
         root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
-    sc._quire_shipped = True
+    if getattr(spark, "_sc", None) is not None:
+        spark.sparkContext.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)
+    holder._quire_shipped = True
