@@ -61,7 +61,7 @@ def doc_terms(reviews: DataFrame, key: str = "uid", text_col: str = "reviewText"
     travel once with its terms.
     """
     names = [key, *carry, *[c for c in first_only if c not in carry]]
-    sorted_tokens = reviews.select(*names, F.array_sort(tokenize(F.col(text_col))).alias("_tokens"))
+    sorted_tokens = reviews.select(*names, F.sort_array(tokenize(F.col(text_col))).alias("_tokens"))
     tokens = F.col("_tokens")
     n = F.size(tokens)
     with_starts = sorted_tokens.select(
