@@ -193,3 +193,18 @@ def helpfulness_by_rating(historical_reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count_if(F.col("total_votes") > 0).alias("voted_reviews"),
                  F.when(total > 0, helpful / total).alias("helpful_share")))
+
+
+def monthly_rating_trend(historical_reviews: DataFrame) -> DataFrame:
+    """Per calendar month of the review day: reviews, rated reviews, mean rating, positive share.
+
+    Months are cut in the session time zone, which ``build_session`` sets to
+    UTC; every figure is a partial aggregate.
+    """
+    label = sentiment(F.col("review_rating").cast("string"))
+    return (historical_reviews.where(F.col("review_time").isNotNull())
+            .groupBy(F.date_trunc("month", F.col("review_time")).alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count("review_rating").alias("rated"),
+                 F.avg("review_rating").alias("mean_rating"),
+                 (F.count_if(label == "positive") / F.count(label)).alias("positive_share")))

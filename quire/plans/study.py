@@ -90,3 +90,7 @@ def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.helpfulness_by_rating(inputs.historical_reviews(spark, tables_dir))
+
+
+def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.monthly_rating_trend(inputs.historical_reviews(spark, tables_dir))
