@@ -17,7 +17,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.ratings import sentiment
 from quire.functions.text import tokenize
 
 LABELS = ("negative", "neutral", "positive")

@@ -20,7 +20,6 @@ from quire.plans import inputs
 from quire.plans.tfidf_job import run_tfidf_job, tfidf_results
 from quire.session import scratch_path
 from quire.sources.results import read_tfidf_results
-from quire.sources.reviews import read_staged_reviews
 
 DEFAULT_SPLIT = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -106,10 +105,6 @@ def refresh_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_tfidf_results(spark, results)
 
 
-def staged_extract_after_refresh(spark: SparkSession, staging: str) -> DataFrame:
-    return read_staged_reviews(spark, staging)
-
-
 def split_cleaned(spark: SparkSession, tables_dir: str, split: dt.datetime = DEFAULT_SPLIT):
     """Cleaned reviews added before and on or after ``split``."""
     reviews = inputs.historical_reviews(spark, tables_dir)

@@ -1,8 +1,3 @@
-import json
-
-import pytest
-from pyspark.sql import functions as F
-
 from quire.operators.cleaning import clean_reviews
 from quire.operators.tfidf import TfidfRun
 from quire.sources import meta
