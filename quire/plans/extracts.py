@@ -20,6 +20,7 @@ def extract_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_staged_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A staged review extract read back by position as four text columns."""
     return extract_reviews(spark, tables_dir)
 
 
@@ -31,22 +32,27 @@ def extract_meta_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """asin and numeric price (or NULL) of every metadata document."""
     return inputs.prices(spark, tables_dir)
 
 
 def scan_tfidf_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All part files of a stored TF-IDF result folder, read with the declared schema."""
     return review_tfidf(spark, tables_dir)
 
 
 def fill_missing_text_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review extract with missing text replaced by ''."""
     return fill_missing_text(inputs.extract(spark, tables_dir))
 
 
 def drop_incomplete_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned reviews: text filled, rows without id, product or rating dropped."""
     return drop_incomplete(fill_missing_text(inputs.extract(spark, tables_dir)))
 
 
 def assign_review_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned reviews with a unique 64-bit row id."""
     cleaned = assign_uid(inputs.cleaned(spark, tables_dir))
     return cleaned.select("uid", "id", "asin", "overall", "reviewText")
 

@@ -12,6 +12,7 @@ from quire.sources.tables import read_table
 
 
 def historical_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The application's review table."""
     return read_table(spark, tables_dir, "historical_reviews")
 
 
@@ -34,8 +35,10 @@ def cleaned(spark: SparkSession, tables_dir: str, keep_id_value: bool = False) -
 
 
 def meta_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw product-metadata export, one line per row."""
     return read_table(spark, tables_dir, "book_meta_lines")
 
 
 def prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """asin and numeric price of every metadata document."""
     return meta.prices(meta_lines(spark, tables_dir))

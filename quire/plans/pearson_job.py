@@ -40,6 +40,7 @@ def staged_points(spark: SparkSession, staging: str, meta_staging: str) -> DataF
 
 def run_pearson_job(spark: SparkSession, historical_reviews: DataFrame, meta_lines: DataFrame,
                     staging: str, meta_staging: str, points_path: str) -> PearsonJobOutput:
+    """Stages both extracts, stores the points and returns r and the point count."""
     write_staged_reviews(review_extract(historical_reviews), staging)
     meta.write_meta_fields(meta.meta_fields(meta_lines), meta_staging)
     points = staged_points(spark, staging, meta_staging)
@@ -50,6 +51,7 @@ def run_pearson_job(spark: SparkSession, historical_reviews: DataFrame, meta_lin
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: parses the locations and runs the job."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--reviews", required=True, help="review table: a Parquet folder or file")
     parser.add_argument("--meta", required=True, help="metadata export: Parquet with line_no, line")

@@ -25,6 +25,7 @@ DEFAULT_SPLIT = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def tfidf_run(spark: SparkSession, tables_dir: str, vocab_size: int = tf_ops.DEFAULT_VOCAB_SIZE) -> tf_ops.TfidfRun:
+    """The TF-IDF frames over the cleaned reviews of the table folder."""
     return tf_ops.TfidfRun(inputs.cleaned(spark, tables_dir), vocab_size)
 
 
@@ -42,42 +43,51 @@ def scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned reviews per rating, ascending by the rating text."""
     return _histogram(inputs.cleaned(spark, tables_dir))
 
 
 def tokenize_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whitespace tokens of every cleaned review."""
     from quire.functions.text import tokenize
     return inputs.cleaned(spark, tables_dir).select("id", tokenize(F.col("reviewText")).alias("tokens"))
 
 
 def fit_vocabulary(spark: SparkSession, tables_dir: str, vocab_size: int = tf_ops.DEFAULT_VOCAB_SIZE) -> DataFrame:
+    """The most frequent terms with counts, document frequencies and idf."""
     return tfidf_run(spark, tables_dir, vocab_size).vocabulary
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count of each vocabulary term in each cleaned review."""
     return tfidf_run(spark, tables_dir).weights.select("id", "term_index", "tf")
 
 
 def inverse_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document frequency, N and idf of every vocabulary term."""
     run = tfidf_run(spark, tables_dir)
     return run.vocabulary.select("term_index", "doc_freq", run.n_docs.alias("n_docs"), "idf")
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weight of each vocabulary term in each cleaned review, in long form."""
     return tfidf_run(spark, tables_dir).weights.select("id", "term_index", "term", "weight")
 
 
 def feature_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vocabulary size actually fitted: the length of the TF-IDF vectors."""
     vocab = tfidf_run(spark, tables_dir).vocabulary
     return vocab.agg(F.count(F.lit(1)).cast("int").alias("feature_dimension"))
 
 
 def feature_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many scored reviews have each number of features."""
     return (scored_reviews(spark, tables_dir).groupBy(F.col("feature_indices_size").alias("feature_length"))
             .agg(F.count(F.lit(1)).alias("reviews")))
 
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size figures of the review corpus: rows, cleaned reviews, tokens, terms, features."""
     run = tfidf_run(spark, tables_dir)
     extract_rows = inputs.historical_reviews(spark, tables_dir).select(F.count(F.lit(1))).scalar()
     per_review = run.terms.groupBy("uid").agg(F.sum("tf").alias("tokens"))
