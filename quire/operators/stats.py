@@ -208,3 +208,22 @@ def monthly_rating_trend(historical_reviews: DataFrame) -> DataFrame:
                  F.count("review_rating").alias("rated"),
                  F.avg("review_rating").alias("mean_rating"),
                  (F.count_if(label == "positive") / F.count(label)).alias("positive_share")))
+
+
+def length_band(length: Column) -> Column:
+    """The text-length band label of a code-point length."""
+    return (F.when(length < 100, F.lit("[0,100)"))
+            .when(length < 500, F.lit("[100,500)"))
+            .when(length < 2000, F.lit("[500,2000)"))
+            .otherwise(F.lit("[2000,inf)")))
+
+
+def helpfulness_by_length(historical_reviews: DataFrame) -> DataFrame:
+    """Per length band of non-empty texts: reviews, voted reviews and the helpful share of votes."""
+    length = nonempty_length(F.col("review_text"))
+    helpful, total = F.sum("helpful_votes"), F.sum("total_votes")
+    return (historical_reviews.where(length.isNotNull())
+            .groupBy(length_band(length).alias("band"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(F.col("total_votes") > 0).alias("voted_reviews"),
+                 F.when(total > 0, helpful / total).alias("helpful_share")))

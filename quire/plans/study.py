@@ -109,3 +109,8 @@ def helpfulness_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month of the review day: reviews, rated reviews, mean rating, positive share."""
     return stats.monthly_rating_trend(inputs.historical_reviews(spark, tables_dir))
+
+
+def helpfulness_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text-length band: reviews, reviews with votes and the helpful share of votes."""
+    return stats.helpfulness_by_length(inputs.historical_reviews(spark, tables_dir))
