@@ -25,23 +25,24 @@ from quire.session import build_session, scratch_path
 from quire.sources.tables import read_table
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without natural language and fills in missing languages."""
+    """Drops documents without natural language."""
     found = identify_languages(docs, ~held_out())
-    kept = docs.join(found.where(F.col("lang_pred") != NONE).select("doc_id", "lang_pred"), "doc_id")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return _without(docs, found.where(F.col("lang_pred") == NONE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word shingles."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return _without(docs, near_duplicate_groups(docs).where("not kept"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which 5 % or more lies in benchmark passages."""
-    found = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("not contaminated").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _without(docs, benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

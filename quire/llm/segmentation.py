@@ -6,8 +6,7 @@ largest Gumbel-perturbed log-probabilities, which is sampling without
 replacement.
 
 Pieces never reach from one word into the next, so the lattice of a text is a
-chain of small word lattices, and those of repeated words are computed once per
-batch.  The search is top-down: the best perturbed segmentation is an ordinary
+chain of small lattices, and those of repeated words are computed once.  The search is top-down: the best perturbed segmentation is an ordinary
 sample; every other one leaves it at some word, and the maximum of the
 perturbed values beyond each such word is a truncated Gumbel variable.  The
 next segmentation comes from behind the largest of these bounds, which is what
@@ -31,7 +30,8 @@ from quire.llm.batches import map_batches
 from quire.llm.hashing import mix
 
 SPACE = "▁"  # how vocabularies write a space
-LONGEST_UNIT = 512   # longer runs without a space are cut
+SLOTS = 1_000_000    # characters of known words that a task keeps, some 150 bytes each
+LONGEST_UNIT = 512   # longer ones are cut
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _TINY = 1e-9
@@ -86,41 +86,74 @@ class Vocabulary:
         hashes = np.array([self.hash_of(t) for t, _ in known], dtype=np.uint64)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array([i for _, i in known], dtype=np.int32)[order]
-        self.filter = np.zeros(1 << 22, dtype=bool)
-        self.filter[self.hashes >> np.uint64(42)] = True
+        self.filter = np.zeros(1 << 20, dtype=bool)
+        self.filter[self.hashes >> np.uint64(44)] = True
+        self.pairs = np.zeros(1 << 20, dtype=bool)
+        codes = np.frombuffer("\0".join(t for t, _ in known).encode("utf-32-le"), np.uint32)
+        inside = (codes[1:] != 0) & (codes[:-1] != 0)
+        self.pairs[self._pair(codes)[inside]] = True
         self.weights = pieces.weights.astype(np.float32)
         self.lengths = np.array([len(t or "") for t in pieces.texts])
         self.byte_ids = np.array(pieces.byte_ids, dtype=np.int32)
         self.rare = float(pieces.weights.min())
 
+    @staticmethod
+    def _pair(codes: np.ndarray) -> np.ndarray:
+        return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:] * np.uint32(0x85EBCA77)) >> np.uint32(12)
+
+    def cuts(self, codes: np.ndarray) -> np.ndarray:
+        """Where no piece can hold a character together with the one before it."""
+        return np.concatenate([[True], ~self.pairs[self._pair(codes)]])
+
     @staticmethod
     def hash_of(text: str) -> np.uint64:
         codes = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
         h = (codes * np.cumprod(np.full(len(codes), _BASE))).sum(dtype=np.uint64)
         return mix(np.array([h]))[0]
 
+    def weight_of(self, ids: np.ndarray) -> np.ndarray:
+        """Log-weights; an id beyond the vocabulary is a character, which weighs as its UTF-8 bytes."""
+        out = self.weights[np.minimum(ids, self.size - 1)]
+        if (bare := ids >= self.size).any():
+            code = ids[bare] - self.size
+            out[bare] = self.rare * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))
+        return out
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Piece ids, -1 where there is none."""
         out = np.full(len(hashes), -1, dtype=np.int32)
-        maybe = np.flatnonzero(self.filter[hashes >> np.uint64(42)])
+        maybe = np.flatnonzero(self.filter[hashes >> np.uint64(44)])
         at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
         out[maybe] = np.where(self.hashes[at] == hashes[maybe], self.ids[at], -1)
         return out
 
 
 class Lattices:
-    """The word lattices of some texts.
+    """Word lattices, kept from one batch of texts to the next.
 
-    A *unit* is a run of spaces with the characters after it.  ``slots`` are
-    the characters of all distinct units, with one more at each unit's end.
+    A *unit* is a stretch of text that pieces never leave: it begins where no
+    piece holds both neighbours, as between a word and a space.  A *slot* is a
+    character of a known unit, with one more slot at each unit's end.
     """
 
-    def __init__(self, vocabulary: Vocabulary, texts: list[str]):
-        self.v = v = vocabulary
+    def __init__(self, vocabulary: Vocabulary):
+        self.v = vocabulary
+        self._clear(SLOTS)
+
+    def _clear(self, slots: int) -> None:
+        """Forgets all units and makes room for ``slots``."""
+        wide = self.v.longest
+        self.known, self.known_slot, self.used = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+        self.left = np.zeros(slots, dtype=np.int32)
+        self.pieces = np.empty((slots, wide), dtype=np.int32)
+        self.choice = np.empty((slots, wide), dtype=np.float32)
+        self.total = np.zeros(slots + wide)  # log of the summed weight of all ways to the unit's end
+
+    def read(self, texts: list[str]) -> None:
+        """Cuts texts into units: ``first_unit`` of each text, and each unit's slot."""
         lengths = np.array([len(t) + 1 for t in texts])
         codes = np.frombuffer("".join(" " + t for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-        space = codes == 32
-        begins = space & ~np.concatenate([[False], space[:-1]])
+        begins = self.v.cuts(codes)
         text_starts = np.cumsum(lengths) - lengths
         begins[text_starts] = True
         starts = np.flatnonzero(begins)
@@ -134,42 +167,52 @@ class Lattices:
         np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * np.cumprod(np.full(len(codes), _BASE)), out=sums[1:])
         back = np.concatenate([[np.uint64(1)], np.cumprod(np.full(len(codes), _INVERSE))])
         span = lambda at, n: mix((sums[at + n] - sums[at]) * back[at])
-        _, kept, unit = np.unique(span(starts, sizes), return_index=True, return_inverse=True)
-        size = sizes[kept]
+        hashes, kept, unit = np.unique(span(starts, sizes), return_index=True, return_inverse=True)
+        new = ~np.isin(hashes, self.known, assume_unique=True)
+        if self.used + (sizes[kept[new]] + 1).sum() > len(self.left):
+            self._clear(max(SLOTS, int((sizes[kept] + 1).sum())))
+            new[:] = True
+        self._learn(codes, starts[kept[new]], sizes[kept[new]], hashes[new], span)
+        self.unit_slot = self.known_slot[np.searchsorted(self.known, hashes)][unit]
+
+    def _learn(self, codes: np.ndarray, starts: np.ndarray, size: np.ndarray, hashes: np.ndarray, span) -> None:
+        """Adds units: piece ids and choice probabilities for every slot and piece length, by a sum over all endings."""
+        if len(size) == 0:
+            return
+        v, base = self.v, self.used
         slot = np.cumsum(size + 1) - (size + 1)
-        self.unit_slot = slot[unit]
-        self.left = np.concatenate([np.arange(n, -1, -1) for n in size]) if len(size) else np.zeros(0, int)
-        at = np.repeat(starts[kept] - slot, size + 1) + np.arange(len(self.left))
-        self._connect(codes, at, span)
-
-    def _connect(self, codes: np.ndarray, at: np.ndarray, span) -> None:
-        """Piece ids and choice probabilities for every slot and piece length, by a sum over all endings."""
-        n, v = len(at), self.v
-        self.pieces = np.full((n, v.longest), -1, dtype=np.int32)
-        weight = np.full((n, v.longest), -np.inf, dtype=np.float32)
+        n = int((size + 1).sum())
+        self.used += n
+        order = np.argsort(np.concatenate([self.known, hashes]), kind="stable")
+        self.known = np.concatenate([self.known, hashes])[order]
+        self.known_slot = np.concatenate([self.known_slot, base + slot])[order]
+        left = np.repeat(slot + size, size + 1) - np.arange(n)
+        at = np.repeat(starts - slot, size + 1) + np.arange(n)
+        pieces, weight = np.full((n, v.longest), -1, dtype=np.int32), np.full((n, v.longest), -np.inf, dtype=np.float32)
+        fits = np.flatnonzero(left)
         for length in range(1, v.longest + 1):
-            fits = np.flatnonzero(self.left >= length)
+            fits = fits[left[fits] >= length]
             ids = v.find(span(at[fits], length))
-            fits, ids = fits[ids >= 0], ids[ids >= 0]
-            self.pieces[fits, length - 1] = ids
-            weight[fits, length - 1] = v.weights[ids]
-        bare = np.flatnonzero((self.pieces[:, 0] < 0) & (self.left > 0))  # characters that only bytes can spell
+            found = np.flatnonzero(ids >= 0)
+            pieces[fits[found], length - 1] = ids[found]
+            weight[fits[found], length - 1] = v.weights[ids[found]]
+        bare = np.flatnonzero((pieces[:, 0] < 0) & (left > 0))  # characters that only bytes can spell
         code = codes[at[bare]].astype(np.int32)
-        self.pieces[bare, 0] = v.size + code
-        weight[bare, 0] = v.rare * (1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))
-        self.total = np.zeros(n + v.longest, dtype=np.float64)  # log of the summed weight of all ways to the unit's end
-        self.weight, self.choice = weight, np.zeros((n, v.longest), dtype=np.float32)
-        by_left = np.argsort(self.left, kind="stable")
-        cuts = np.searchsorted(self.left[by_left], np.arange(self.left.max(initial=0) + 2))
-        for left in range(1, len(cuts) - 1):
-            rows = by_left[cuts[left]:cuts[left + 1]]
-            wide = min(left, v.longest)
-            ways = weight[rows, :wide] + self.total[rows[:, None] + np.arange(1, wide + 1)]
+        pieces[bare, 0] = v.size + code
+        weight[bare, 0] = v.weight_of(pieces[bare, 0])
+        total, choice = np.zeros(n + v.longest), np.full((n, v.longest), 2, dtype=np.float32)
+        by_left = np.argsort(left, kind="stable")
+        cuts = np.searchsorted(left[by_left], np.arange(left.max() + 2))
+        for steps in range(1, len(cuts) - 1):
+            rows = by_left[cuts[steps]:cuts[steps + 1]]
+            wide = min(steps, v.longest)
+            ways = weight[rows, :wide] + total[rows[:, None] + np.arange(1, wide + 1)]
             top = ways.max(axis=1, keepdims=True)
             share = np.cumsum(np.exp(ways - top), axis=1)
-            self.total[rows] = top[:, 0] + np.log(share[:, -1])
-            self.choice[rows, :wide] = share / share[:, -1:]
-            self.choice[rows, wide:] = 2
+            total[rows] = top[:, 0] + np.log(share[:, -1])
+            choice[rows, :wide] = share / share[:, -1:]
+        self.left[base:base + n], self.pieces[base:base + n], self.choice[base:base + n] = left, pieces, choice
+        self.total[base:base + n] = total[:n]
 
     def draw(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One sampled segmentation per unit: all pieces in a row, their number and log-probability per unit."""
@@ -184,7 +227,7 @@ class Lattices:
             while (bad := ids < 0).any():  # rounding can hit a length without a piece: take the next shorter one
                 length[bad] -= 1
                 ids = self.pieces[at, length]
-            log_p[live] += self.weight[at, length]
+            log_p[live] += self.v.weight_of(ids)
             count[live] += 1
             steps.append((live, ids))
             place[live] = at + length + 1
@@ -201,21 +244,22 @@ class Lattices:
         draws = _uniform(np.uint64(seed) + np.arange(1, self.left[at] + 2, dtype=np.uint64) * _BASE)
         while self.left[at]:
             wide = min(int(self.left[at]), self.v.longest)
-            mass = np.exp(self.weight[at, :wide] + self.total[at + 1:at + 1 + wide] - self.total[at])
+            weight = np.where(self.pieces[at, :wide] >= 0, self.v.weight_of(self.pieces[at, :wide]), -np.inf)
+            mass = np.exp(weight + self.total[at + 1:at + 1 + wide] - self.total[at])
             on_way = [e for e in excluded if list(e[:len(out)]) == out]
             for e in on_way:  # what the excluded ones weigh is not to be drawn
                 step, place, value = e[len(out):], at, -self.total[at]
                 lengths = [self._length(i) for i in step]
                 for n in lengths:
-                    value += self.weight[place, n - 1]
+                    value += self.v.weight_of(self.pieces[place, n - 1:n])[0]
                     place += n
                 mass[lengths[0] - 1] = max(0.0, mass[lengths[0] - 1] - np.exp(value))
             mass[mass < _TINY * _TINY] = 0
             total = np.cumsum(mass)
             pick = min(int(np.searchsorted(total, draws[len(out)] * total[-1], side="right")), int(np.flatnonzero(mass)[-1])) \
-                if total[-1] > 0 else int(np.argmax(self.weight[at, :wide]))
+                if total[-1] > 0 else int(np.argmax(weight))
             out.append(int(self.pieces[at, pick]))
-            log_p += float(self.weight[at, pick])
+            log_p += float(weight[pick])
             at += pick + 1
         return out, min(log_p, 0.0)
 
@@ -236,9 +280,9 @@ def _below(location: np.ndarray, bound: float, u: np.ndarray) -> np.ndarray:
         return location - np.log(-np.log(u) + np.exp(np.minimum(location - bound, 700)))
 
 
-def sample_segmentations(vocabulary: Vocabulary, texts: list[str], seeds: np.ndarray, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
+def sample_segmentations(lat: Lattices, texts: list[str], seeds: np.ndarray, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """Per text up to ``k`` distinct segmentations as (pieces, log-probability, inclusion probability), best first."""
-    lat = Lattices(vocabulary, texts)
+    lat.read(texts)
     first = lat.first_unit
     n = np.diff(first)
     number = np.arange(first[-1]) - np.repeat(first[:-1], n)
@@ -291,7 +335,7 @@ def sample_segmentations(vocabulary: Vocabulary, texts: list[str], seeds: np.nda
     for t, own in enumerate(samples):
         limit = -heaps[t][0][0] if heaps[t] else -np.inf
         log_p = [float(s.log_p.sum()) for s in own]
-        out.append([(_spell(vocabulary, s.pieces), p, float(-np.expm1(-np.exp(min(p - limit, 700.0)))) if heaps[t] else 1.0)
+        out.append([(_spell(lat.v, s.pieces), p, float(-np.expm1(-np.exp(min(p - limit, 700.0)))) if heaps[t] else 1.0)
                     for s, p in zip(own, log_p)])
     return out
 
@@ -326,14 +370,14 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, id_col:
     pieces = docs.sparkSession.sparkContext.broadcast(Pieces.load(model_file))
 
     def make():
-        vocabulary = Vocabulary(pieces.value)
+        lattices = Lattices(Vocabulary(pieces.value))
 
         def segment(batch: pa.RecordBatch) -> pa.RecordBatch:
             texts = batch.column(2).to_pylist()
             some = [i for i, t in enumerate(texts) if t]
             seeds = batch.column(1).to_numpy().view(np.uint64)[some]
             rows = [(i, 1, np.zeros(0, np.int32), 0.0, 1.0) for i, t in enumerate(texts) if not t]
-            for i, found in zip(some, sample_segmentations(vocabulary, [texts[i] for i in some], seeds, k) if some else []):
+            for i, found in zip(some, sample_segmentations(lattices, [texts[i] for i in some], seeds, k) if some else []):
                 rows += [(i, rank, *f) for rank, f in enumerate(found, 1)]
             at, rank, ids, log_p, inclusion = zip(*rows)
             sizes = [len(x) for x in ids]
