@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits with an optional fraction (or a bare fraction), and an
 # optional exponent: what reads as a decimal number.  Words such as NaN or
 # Infinity and currency signs do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def decimal_text_to_double(text: Column) -> Column:
@@ -19,7 +19,7 @@ def decimal_text_to_double(text: Column) -> Column:
 
 def ascii_digits(text: Column) -> Column:
     """True when ``text`` is one or more ASCII digits and nothing else."""
-    return text.rlike(r"^[0-9]+$")
+    return text.rlike(r"^[0-9]+\z")
 
 
 def id_sort_keys(id_text: Column | str) -> list[Column]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import tokenize
+from quire.session import materialize
 
 LABELS = ("negative", "neutral", "positive")
 
@@ -94,8 +95,12 @@ def cluster(vectors: DataFrame, k: int = 8, seed: int = 7, model_path: str | Non
 
 
 def topics(counts: DataFrame, k: int = 10, seed: int = 7, model_path: str | None = None):
-    """Latent Dirichlet allocation over term-count vectors; returns (model, per-review mixtures)."""
-    model = LDA(featuresCol="tf", k=k, seed=seed, maxIter=20, optimizer="online").fit(counts)
+    """Latent Dirichlet allocation over term-count vectors; returns (model, per-review mixtures).
+
+    Every step reads all reviews, so the vectors are stored once before the fit.
+    """
+    counts = materialize(counts)
+    model = LDA(featuresCol="tf", k=k, seed=seed, maxIter=20, optimizer="online", subsamplingRate=1.0).fit(counts)
     if model_path:
         model.write().overwrite().save(model_path)
     return model, model.transform(counts)

@@ -4,24 +4,17 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its mergeable quantile summaries (``percentile_approx``); both are
 partial aggregates, so a skewed group is merged from many small summaries.
 
-Frequent terms use a Misra-Gries summary per partition, merged by summing
-the counters of each term.  With ``m`` counters a summary under-counts a term
-by at most ``n / (m + 1)`` for a partition of ``n`` tokens, so the summed
-estimate under-counts by at most ``T / (m + 1)`` over ``T`` tokens, and a term
-missing from every summary occurs at most that often.
+Frequent terms use Spark's mergeable sketch of frequent items
+(``approx_top_k``), which keeps a fixed number of counters.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.session import ship_package
-
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     """One row: the estimated number of distinct non-null values of ``column``."""
@@ -42,31 +35,13 @@ def approx_quantiles(df: DataFrame, group: str, value: str, quantiles=(0.5, 0.9,
         group, F.element_at(qs, F.col("i") + 1).alias("q"), "length")
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch.groupby("term", sort=False)["tf"].sum()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > capacity:
-                # Decrement every counter by the (capacity+1)-th largest value;
-                # at most `capacity` counters stay positive.
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"term": counters.index.astype(str), "count": counters.values.astype("int64")})
-    return summarise
-
-
-def frequent_terms(term_counts: DataFrame, k: int = 1000, epsilon: float = 0.001) -> DataFrame:
-    """Up to ``k`` frequent terms with estimated counts, each within ``epsilon * T``.
+def frequent_terms(tokens: DataFrame, k: int = 1000, epsilon: float = 0.001) -> DataFrame:
+    """Up to ``k`` frequent terms with estimated counts, each within ``epsilon`` of all tokens.
 
-    ``term_counts`` has ``term`` and ``tf`` (occurrences) columns.  Every term
-    whose true count exceeds the k-th largest count by more than ``epsilon*T``
-    is returned.
+    ``tokens`` has one row per occurrence in the column ``term``.  Every term
+    whose true count exceeds the k-th largest count by more than the error is
+    returned.
     """
-    capacity = max(2 * k, math.ceil(2 / epsilon))
-    ship_package(term_counts.sparkSession)
-    summaries = term_counts.select("term", "tf").mapInPandas(
-        _misra_gries(capacity), "term string, count long")
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("est_count"))
-    return merged.orderBy(F.desc("est_count"), F.asc("term")).limit(k)
+    counters = max(2 * k, math.ceil(10 / epsilon))
+    top = tokens.agg(F.expr(f"approx_top_k(term, {int(k)}, {counters})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("term"), F.col("count").alias("est_count"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import stats
 from quire.sources import meta
-from quire.sources.results import write_points
+from quire.sources.results import read_points, write_points
 from quire.sources.reviews import read_staged_reviews, review_extract, write_staged_reviews
 
 
@@ -45,8 +45,8 @@ def run_pearson_job(spark: SparkSession, historical_reviews: DataFrame, meta_lin
     meta.write_meta_fields(meta.meta_fields(meta_lines), meta_staging)
     points = staged_points(spark, staging, meta_staging)
     write_points(points, points_path)
-    # A single aggregate row.
-    summary = stats.correlation_summary(points).first()
+    # A single aggregate row, from the stored points rather than a second join.
+    summary = stats.correlation_summary(read_points(spark, points_path).toDF(*points.columns)).first()
     return PearsonJobOutput(points_path, summary["pearsonCoefficient"], summary["totalCount"])
 
 

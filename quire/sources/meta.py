@@ -45,10 +45,15 @@ def _price_value(v: Column) -> Column:
 
 
 def with_document(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``doc``: the parsed line when it is one JSON object, else NULL."""
-    v = F.try_parse_json(F.col(line_col))
+    """Adds ``doc``: the parsed line when it is one JSON object, else NULL.
+
+    The parser stops after the first value it can read.  Put into an array
+    before an end mark, a line is one value exactly if the mark comes second.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end of line"]')))
+    alone = (_json_type(v, "$[1]") == "STRING") & (F.try_variant_get(v, "$[1]", "string") == "end of line") & _json_type(v, "$[2]").isNull()
     return lines.withColumn(
-        "doc", F.when(F.schema_of_variant(v).startswith("OBJECT"), v))
+        "doc", F.when(alone & _json_type(v, "$[0]").startswith("OBJECT"), F.try_variant_get(v, "$[0]", "variant")))
 
 
 def documents(lines: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 The extract carries ``id, asin, overall, reviewText`` as text.  It is staged as
 headerless CSV with every field quoted so that commas, quotes, line breaks and
 outer spaces inside review text survive; NULL is written as the marker ``\\N``
-so that it stays apart from ''.  A quoted field may span lines, so a staged
+so that it stays apart from '', and a text that looks like the marker gets one
+more backslash, which reading takes off.  A quoted field may span lines, so a staged
 file cannot be split on read: the writer produces many files to keep the read
 parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.ratings import rating_text
@@ -76,10 +77,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def _marked(text: str, backslashes: int) -> Column:
+    """Whether a text is nothing but so many backslashes or more, and an N."""
+    return F.col(text).rlike(rf"^\\{{{backslashes},}}N\z")
+
+
 def write_staged_reviews(extract: DataFrame, path: str, mode: str = "overwrite",
                          max_records_per_file: int = 100_000) -> None:
     """Stage the extract as quoted headerless CSV, replacing what was there."""
-    (spread(extract).write.mode(mode)
+    texts = [c for c in ("asin", "reviewText") if c in extract.columns]
+    escaped = extract.withColumns({c: F.when(_marked(c, 1), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in texts})
+    (spread(escaped).write.mode(mode)
      .option("quoteAll", "true")
      .option("emptyValue", '""')
      .option("maxRecordsPerFile", str(max_records_per_file))
@@ -89,9 +97,11 @@ def write_staged_reviews(extract: DataFrame, path: str, mode: str = "overwrite",
 
 def read_staged_reviews(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A staged extract, bound by position to four text columns."""
-    return (spark.read.schema(REVIEW_EXTRACT)
-            .option("header", "false")
-            .option("multiLine", "true")
-            .option("mode", "PERMISSIVE")
-            .options(**CSV_DIALECT)
-            .csv(path))
+    staged = (spark.read.schema(REVIEW_EXTRACT)
+              .option("header", "false")
+              .option("multiLine", "true")
+              .option("mode", "PERMISSIVE")
+              .options(**CSV_DIALECT)
+              .csv(path))
+    return staged.withColumns({c: F.when(_marked(c, 2), F.expr(f"substring({c}, 2)")).otherwise(F.col(c))
+                               for c in ("asin", "reviewText")})

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from quire.operators import learning as operators
 from quire.plans import learning, scoring
 
 
@@ -27,3 +28,15 @@ def test_clusters_and_topics_cover_reviews(spark, sf0001):
     topics = learning.review_topics(spark, sf0001, k=3).toPandas()
     assert topics.topic.between(1, 3).all()
     assert np.allclose(topics.topic_weights.apply(sum), 1.0, atol=1e-6)
+
+
+def test_topics_separate_planted_subjects(spark):
+    # Made-up texts on two subjects without a common word.
+    subjects = ["ship sea sail wave", "cake sugar oven flour"]
+    rows = [(i, " ".join(subjects[i % 2].split() * 3)) for i in range(60)]
+    reviews = spark.createDataFrame(rows, "id long, reviewText string")
+    words = spark.createDataFrame([(i, w, 1.0) for i, w in enumerate(" ".join(subjects).split())], "term_index int, term string, idf double")
+    _, mixed = operators.topics(operators.vectorize(reviews, words), k=2)
+    top = {r["id"]: int(np.argmax(r["topicDistribution"].toArray())) for r in mixed.collect()}
+    assert len({top[i] for i in range(0, 60, 2)}) == len({top[i] for i in range(1, 60, 2)}) == 1
+    assert top[0] != top[1]

@@ -8,7 +8,7 @@ from tests import fixtures
 
 # Made-up review texts that exercise the CSV dialect.
 AWKWARD = ["comma, inside", 'quote " inside', "line\nbreak", "crlf\r\nend", "  outer spaces  ",
-           "final backslash\\", "", None, "tab\there", " nbsp", "emoji \U0001F600", '""', ","]
+           "final backslash\\", "", None, "tab\there", " nbsp", "emoji \U0001F600", "\\N", "\\\\N", "N", "\\N\n", '""', ","]
 
 
 def test_staged_extract_round_trip(spark, scratch):
@@ -31,13 +31,14 @@ def test_prices_from_lines(spark):
     # Made-up metadata lines, including broken ones.
     lines = ['{"asin":"A","price":1}', '{"asin":"B","price":"2.5"}', '{"asin":"C","price":""}',
              '{"asin":"D"}', '{"asin":"E","price":"$3.99"}', '{"asin":"F","price":null}', '{"asin":7,"price":0.0}',
-             '{"asin":"G","price":" 4 "}', "", "   ", '{"asin":"H"', "[1,2]"]
+             '{"asin":"G","price":" 4 "}', "", "   ", '{"asin":"H"', "[1,2]",
+             '{"asin":"I"} trailing', '{"asin":"J"}{"asin":"K"}', '{"asin":"L"},{"asin":"M"}', '{"asin":"N"}]', '{"asin":"O"}}']
     df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
     got = sorted(((r["asin"], r["price"]) for r in meta.prices(df).collect()), key=repr)
     assert got == sorted([("A", 1.0), ("B", 2.5), ("C", None), ("D", None), ("E", None), ("F", None),
                           (None, 0.0), ("G", 4.0)], key=repr)
     status = {r["line_no"]: r["status"] for r in meta.parse_meta_lines(df).collect()}
-    assert [status[i] for i in range(len(lines))] == ["ok"] * 8 + ["blank", "blank", "malformed", "malformed"]
+    assert [status[i] for i in range(len(lines))] == ["ok"] * 8 + ["blank", "blank"] + ["malformed"] * 7
 
 
 def test_meta_fields_text_reads_back(spark, scratch):
