@@ -35,14 +35,15 @@ def components(edges: DataFrame) -> DataFrame:
     do no harm.  Alternating star steps need about log(nodes) turns; each is
     checkpointed, and only its row count and checksum reach Spark's driver.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
-    while True:
+    state = lambda e: tuple(e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+    edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
+    before = state(edges)
+    while before[0]:
         edges = materialize(_star(_star(edges, True), False))
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if tuple(state) == before:
+        after = state(edges)
+        if after == before:
             break
-        before = tuple(state)
+        before = after
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))

@@ -9,7 +9,7 @@
 3. Representatives that agree on a band of positions meet in a bucket.  Pairs
    are never all emitted: every bucket is compared with a few *pivots*.
    Members that end up in one group need no further comparison; what is left
-   of a bucket meets further pivots, twice as many each turn, until each
+   of a bucket meets further pivots, eight times as many each turn, until each
    bucket is one group or has served all its members as pivots.
 4. A link counts only if the full shingle sets are similar enough.
 """
@@ -115,35 +115,39 @@ def _linker(percent: int):
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verified links (a, b) that connect all near-duplicates among the bucket ``members``.
-
-    ``members`` has bucket, id and n (set size).  Each turn takes some pivots
-    per bucket: the smallest id in each of ``pivots`` hash classes.
+    """(node, component) for all near-duplicates among the bucket ``members``.
+
+    ``members`` has bucket, id, n (set size) and pull (how many texts its
+    buckets hold).  Each turn takes some pivots per bucket: the text with the
+    most pull in each of ``pivots`` hash classes.  An original shares more
+    buckets with its altered copies than they do with each other, so it is
+    compared first and brings them together at once.  Links are
+    kept between the groups found so far, so later turns work on few rows.
     """
-    links, pivots = None, 1
+    merged, pivots = None, 1
     left = members.withColumn("group", F.col("id"))
     while True:
         slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = left.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("id", "n", "group")).alias("p")).select(
+        chosen = left.groupBy("bucket", slot.alias("slot")).agg(
+            F.max_by(F.struct("id", "n", "group"), F.struct("pull", -F.col("id"))).alias("p")).select(
             "bucket", F.col("p.id").alias("b"), F.col("p.n").alias("bn"), F.col("p.group").alias("bg"))
         pairs = (left.join(chosen, "bucket")
                  .where((F.col("id") != F.col("b")) & (F.col("group") != F.col("bg"))
                         & (100 * F.least("n", "bn") >= percent * F.greatest("n", "bn")))
-                 .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-        full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+                 .select("id", "b", F.greatest("group", "bg").alias("ga"), F.least("group", "bg").alias("gb")).distinct())
+        full = (pairs.join(sets.select("id", F.col("shingles").alias("x")), "id")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                .select("a", "b", "x", "y"))
-        found = materialize(map_batches(full, _linker(percent), "a long, b long"))
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
+                .select("ga", "gb", "x", "y"))
+        groups = components(map_batches(full, _linker(percent), "a long, b long"))
+        merged = groups if merged is None else merged.unionByName(groups)
         rest = (left.join(chosen.select("bucket", F.col("b").alias("id")), ["bucket", "id"], "left_anti")
-                .drop("group").join(groups.withColumnsRenamed({"node": "id", "component": "group"}), "id", "left")
-                .withColumn("group", F.coalesce("group", "id")))
+                .join(groups.withColumnRenamed("node", "group"), "group", "left")
+                .select("bucket", "id", "n", "pull", F.coalesce("component", "group").alias("group")))
         several = rest.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-        left = materialize(rest.join(several.select("bucket"), "bucket", "left_semi").select("bucket", "id", "n", "group"))
+        left = materialize(rest.join(several.select("bucket"), "bucket", "left_semi"))
         if left.isEmpty():
-            return groups
-        pivots *= 2
+            return groups if pivots == 1 else components(merged.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        pivots *= 8
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -167,9 +171,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = with_set.groupBy("set_key").agg(F.min("id").alias("first"))
     first = with_set.select("id", "n_shingles", "bands").join(
         classes.select(F.col("first").alias("id")), "id", "left_semi")
-    members = first.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket", "left_semi").select("bucket", "id", "n"))
+    members = first.select(F.struct("id", F.col("n_shingles").alias("n")).alias("doc"), F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = materialize(members.join(shared, "bucket").groupBy("doc").agg(
+        F.sum("size").alias("pull"), F.collect_list("bucket").alias("buckets")).select(F.explode("buckets").alias("bucket"), "doc.*", "pull"))
     sets_path = scratch_path(spark, "shingle-sets")
     map_batches(texts.join(members.select("id").distinct(), "id", "left_semi"), _set_writer(shingle_words),
                 "id long, shingles binary").write.parquet(sets_path)
