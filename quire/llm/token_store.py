@@ -36,12 +36,20 @@ def _byte_letters() -> dict[int, str]:
 
 # A single space between two other characters always starts a new pre-token of
 # a byte-level BPE, so the parts between such spaces can be encoded apart.
-_ODD_SPACES = re.compile(r"\s | \s|\A | \Z")
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c != " "]
 _PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_KEPT_PARTS = 1_000_000
+_KEPT_PARTS = 2_000_000
 _KEPT_CHARS = 64
 
 
+def _parts(text: str) -> list[str]:
+    """The parts of a text; all but the first follow a space, which is left out."""
+    near = any(c in text and (c + " " in text or " " + c in text) for c in _OTHER_SPACES)
+    if near or "  " in text or text[:1] == " " or text[-1:] == " ":
+        return _PLAIN_SPACE.split(text)
+    return text.split(" ")
+
+
 class PartEncoder:
     """Encodes whole texts with a byte-level BPE, each distinct part once.
 
@@ -85,7 +93,7 @@ class PartEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers; nothing for NULL and ''."""
-        split = [_PLAIN_SPACE.split(t) if _ODD_SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        split = [_parts(t or "") for t in texts]
         first = self._ids([parts[0] for parts in split])
         if len(self.known) > _KEPT_PARTS:
             self.known.clear()
