@@ -30,7 +30,7 @@ from quire.llm.batches import map_batches
 from quire.llm.hashing import mix
 
 SPACE = "▁"  # how vocabularies write a space
-SLOTS = 3_000_000    # characters of known words that a task keeps, some 150 bytes each
+SLOTS = 1_500_000    # characters of known words that a task keeps, some 150 bytes each
 LONGEST_UNIT = 512   # longer ones are cut
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
