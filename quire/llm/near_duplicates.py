@@ -7,10 +7,10 @@
    the signature's positions in an order of its own, in one random rank per
    turn, and a text stops as soon as no later turn can lower a position.
 3. Representatives that agree on a band of positions meet in a bucket.  Pairs
-   are never all emitted: every bucket is compared with a few *pivots*.
-   Members that end up in one group need no further comparison; what is left
-   of a bucket meets further pivots, eight times as many each turn, until each
-   bucket is one group or has served all its members as pivots.
+   are never all emitted: first, every bucket is compared with one *pivot*.
+   Buckets that are one group then are done.  The texts of the others are
+   compared in blocks of bounded size, each by one matrix product, which
+   returns no more than one row per text.
 4. A link counts only if the full shingle sets are similar enough.
 """
 
@@ -29,6 +29,7 @@ from quire.llm.hashing import SPACED, WordHasher, mix, shingles
 from quire.session import materialize, scratch_path
 
 POSITIONS = 128  # a power of two
+BLOCK_TEXTS = 256
 BAND_ROWS = 4    # at similarity 0.8, 32 bands of 4 miss a pair with probability 5e-8
 
 
@@ -114,40 +115,63 @@ def _linker(percent: int):
     return make
 
 
+def _block_linker(percent: int):
+    """Compares all texts of a block with each other and returns how their groups merge."""
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles").chunk(0)]
+        names, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
+        sizes = np.array([len(s) for s in sets])
+        _, column = np.unique(np.concatenate(sets), return_inverse=True)
+        order = np.argsort(column, kind="stable")
+        owner, column = np.repeat(np.arange(len(sets)), sizes)[order], column[order]
+        common = np.zeros((len(sets), len(sets)))
+        for start in range(0, int(column[-1]) + 1, 4096):  # so many shingles at a time
+            part = slice(*np.searchsorted(column, [start, start + 4096]))
+            held = np.zeros((len(sets), 4096), dtype=np.float32)
+            held[owner[part], column[part] - start] = 1
+            common += held @ held.T
+        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        label = np.arange(len(names))
+        while True:  # the smallest group that links reach inside the block
+            near = np.where(linked, label[group], len(names)).min(axis=1)
+            least = label.copy()
+            np.minimum.at(least, group, near)
+            if (least == label).all():
+                break
+            label = least
+        moved = np.flatnonzero(names[label] != names)
+        return pa.table({"a": names[moved], "b": names[label[moved]]})
+    return link
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) for all near-duplicates among the bucket ``members``.
 
     ``members`` has bucket, id, n (set size) and pull (how many texts its
-    buckets hold).  Each turn takes some pivots per bucket: the text with the
-    most pull in each of ``pivots`` hash classes.  An original shares more
-    buckets with its altered copies than they do with each other, so it is
-    compared first and brings them together at once.  Links are
-    kept between the groups found so far, so later turns work on few rows.
+    buckets hold).  An original shares more buckets with its altered copies
+    than they do with each other, so the text with the most pull is the pivot.
     """
-    merged, pivots = None, 1
-    left = members.withColumn("group", F.col("id"))
-    while True:
-        slot = F.pmod(F.xxhash64("id"), F.lit(pivots))
-        chosen = left.groupBy("bucket", slot.alias("slot")).agg(
-            F.max_by(F.struct("id", "n", "group"), F.struct("pull", -F.col("id"))).alias("p")).select(
-            "bucket", F.col("p.id").alias("b"), F.col("p.n").alias("bn"), F.col("p.group").alias("bg"))
-        pairs = (left.join(chosen, "bucket")
-                 .where((F.col("id") != F.col("b")) & (F.col("group") != F.col("bg"))
-                        & (100 * F.least("n", "bn") >= percent * F.greatest("n", "bn")))
-                 .select("id", "b", F.greatest("group", "bg").alias("ga"), F.least("group", "bg").alias("gb")).distinct())
-        full = (pairs.join(sets.select("id", F.col("shingles").alias("x")), "id")
-                .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-                .select("ga", "gb", "x", "y"))
-        groups = components(map_batches(full, _linker(percent), "a long, b long"))
-        merged = groups if merged is None else merged.unionByName(groups)
-        rest = (left.join(chosen.select("bucket", F.col("b").alias("id")), ["bucket", "id"], "left_anti")
-                .join(groups.withColumnRenamed("node", "group"), "group", "left")
-                .select("bucket", "id", "n", "pull", F.coalesce("component", "group").alias("group")))
-        several = rest.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi")
-        left = materialize(rest.join(several.select("bucket"), "bucket", "left_semi"))
-        if left.isEmpty():
-            return groups if pivots == 1 else components(merged.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        pivots *= 8
+    chosen = members.groupBy("bucket").agg(F.max_by(F.struct("id", "n"), F.struct("pull", -F.col("id"))).alias("p")).select(
+        "bucket", F.col("p.id").alias("b"), F.col("p.n").alias("bn"))
+    pairs = (members.join(chosen, "bucket")
+             .where((F.col("id") != F.col("b")) & (100 * F.least("n", "bn") >= percent * F.greatest("n", "bn")))
+             .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
+    full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
+    groups = components(map_batches(full, _linker(percent), "a long, b long"))
+
+    rest = (members.join(chosen.select("bucket", F.col("b").alias("id")), ["bucket", "id"], "left_anti")
+            .join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .select("bucket", "id", F.coalesce("component", "id").alias("group")))
+    several = rest.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count(F.lit(1)).alias("size")).where(
+        "lo < hi").select("bucket", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("slots"))
+    slot, other = F.pmod(F.xxhash64("id"), F.col("slots")).cast("int"), F.col("other")
+    placed = rest.join(several, "bucket").withColumn("slot", slot).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).where(
+        (other != F.col("slot")) | (F.col("slots") == 1))
+    blocks = placed.select("bucket", F.least("slot", "other").alias("lo"), F.greatest("slot", "other").alias("hi"), "id", "group").join(sets, "id")
+    merged = blocks.groupBy("bucket", "lo", "hi").applyInArrow(_block_linker(percent), "a long, b long")
+    return components(merged.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
