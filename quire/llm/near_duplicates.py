@@ -29,7 +29,7 @@ from quire.llm.hashing import SPACED, WordHasher, mix, shingles
 from quire.session import materialize, scratch_path
 
 POSITIONS = 128  # a power of two
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 512
 BAND_ROWS = 4    # at similarity 0.8, 32 bands of 4 miss a pair with probability 5e-8
 
 
