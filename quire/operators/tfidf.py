@@ -189,6 +189,14 @@ def feature_counts(keyed: DataFrame, vocabulary: DataFrame, vocab_size: int = DE
         F.count("term_index").cast("int").alias("feature_indices_size"))
 
 
+def token_counts(keyed: DataFrame, vocabulary: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE,
+                 key: str = "uid") -> DataFrame:
+    """``(key, tokens, features)`` of every review: tokens (NULL if there are none) and distinct vocabulary terms."""
+    model = _small(vocabulary.select("term", "term_index"), vocab_size)
+    return doc_terms(keyed, key=key, first_only=("id",)).join(model, "term", "left").groupBy(key).agg(
+        F.sum("tf").alias("tokens"), F.count("term_index").alias("features"))
+
+
 @dataclass
 class TfidfRun:
     """The frames of one TF-IDF fit over cleaned reviews.
@@ -234,11 +242,6 @@ class TfidfRun:
     def scored(self) -> DataFrame:
         return score_reviews(self.keyed, self.vocabulary, self.vocab_size)
 
-    @cached_property
-    def sizes(self) -> DataFrame:
-        """Every review's id, text, rating and feature count, keyed by ``uid``."""
-        return feature_counts(self.keyed, self.vocabulary, self.vocab_size)
-
     def score(self, rows: DataFrame, keep_key: bool = False) -> DataFrame:
         """Scores some of ``keyed``'s rows (for example one page) with this run's vocabulary."""
         return score_reviews(rows, self.vocabulary, self.vocab_size, keep_key=keep_key)

@@ -90,9 +90,7 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size figures of the review corpus: rows, cleaned reviews, tokens, terms, features."""
     run = tfidf_run(spark, tables_dir)
     extract_rows = inputs.historical_reviews(spark, tables_dir).select(F.count(F.lit(1))).scalar()
-    per_review = run.terms.groupBy("uid").agg(F.sum("tf").alias("tokens"))
-    vocab_rows = run.weights.groupBy("uid").agg(F.count(F.lit(1)).alias("features"))
-    reviews = (run.keyed.select("uid").join(per_review, "uid", "left").join(vocab_rows, "uid", "left"))
+    reviews = tf_ops.token_counts(run.keyed, run.vocabulary, run.vocab_size)
     distinct_terms = run.terms.select(F.count_distinct("term")).scalar()
     return reviews.agg(
         extract_rows.alias("extract_rows"),
@@ -100,7 +98,7 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("tokens").isNull()).alias("empty_reviews"),
         F.coalesce(F.sum("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
         distinct_terms.alias("distinct_terms"),
-        F.count_if(F.col("features").isNull()).alias("no_features"),
+        F.count_if(F.col("features") == 0).alias("no_features"),
         F.coalesce(F.sum("features"), F.lit(0)).cast("bigint").alias("weights"),
     )
 
