@@ -1,10 +1,11 @@
 """Secrets in texts: known credential formats, and values whose guess cost says password.
 
-Three patterns find assignments, access keys and long hex strings.  Beyond
-these, any value in a wider credential context (``pwd: ...``, ``auth = ...``)
-is priced by the number of guesses an informed attacker needs: the cheapest
-way to cut the value into common words, dates, repeats, keyboard walks and
-stretches of brute force.  Values that cost enough are secrets too.
+Three patterns find assignments, access keys and long hex strings.  Any value
+after a credential's name (``password: ...``, ``auth = ...``) of which these
+leave a part uncovered is priced by the number of guesses an informed attacker
+needs: the cheapest way to cut the value into common words, dates, repeats,
+keyboard walks and stretches of brute force.  Values that cost enough are
+secrets too, and count as a whole.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "guess")
 
-# Names before a value that is worth pricing.
-CONTEXT = re.compile(r"""(?:pass|pwd|pin|auth|bearer|credentials?|passphrase|passcode|login|private_?key|access_?key|client_?key)"""
-                     r"""["']?\x20*[:=]\x20*["']?([^\s"',;<>]{6,64})""", re.I | re.A)
+# A name before a value that is worth pricing; a second name is no value of the first.
+NAMED = (r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|auth|bearer|credentials?|login|(?:api|private|access|client)_?key)"""
+         r"""["']?\x20*[:=]""")
+CONTEXT = re.compile(rf"""{NAMED}\x20*["']?(?!{NAMED})([^\s"',;<>]{{6,64}})""", re.I | re.A)
 
 # Frequent words of passwords, most frequent first.
 COMMON_WORDS = (
@@ -101,9 +103,13 @@ def find_secrets(text: str | None, min_guesses: float = 8.0) -> list[Span]:
         spans += [Span(m.start(), "access", m.end(), m.start()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), "hex", m.end(), m.start()) for m in HEX.finditer(text)]
     if named:
-        base = list(spans)
-        spans += [Span(m.start(1), "guess", m.end(1), m.start(1)) for m in CONTEXT.finditer(text)
-                  if not any(s.start < m.end(1) and m.start(1) < s.end for s in base) and guess_cost(m[1]) >= min_guesses]
+        base, at, covered = sorted(spans, key=lambda s: s.value), 0, 0
+        for m in CONTEXT.finditer(text):
+            while at < len(base) and base[at].value <= m.start(1):
+                covered = max(covered, base[at].end)
+                at += 1
+            if covered < m.end(1) and guess_cost(m[1]) >= min_guesses:
+                spans.append(Span(m.start(1), "guess", m.end(1), m.start(1)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

@@ -74,6 +74,10 @@ def test_quality_of_unseen_texts(spark):
     ("é 0123456789abcdef0123456789abcdef", ["hex:2:34"]),
     ("pwd: x9$Kq!z7Lm", ["guess:5:15"]),
     ("pwd: password1", []),
+    ("password: x9$Kq!z7Lm", ["guess:10:20"]),
+    ('"api_key": "x9$Kq!z7Lm"', ["guess:12:22"]),
+    ("password: hunter2hunter$2abc!", ["assign:0:23", "guess:10:29"]),
+    ("auth: $0123456789abcdef0123456789abcdef!", ["guess:6:40", "hex:7:39"]),
     (None, []), ("", [])])
 def test_secret_spans(text, spans):
     assert [f"{s.kind}:{s.start}:{s.end}" for s in find_secrets(text)] == spans
@@ -93,6 +97,7 @@ def test_masked_texts_hold_no_secret(spark):
     assert clean.columns == docs.columns and clean.count() == 5
     assert scan_secrets(clean).where("spans != ''").count() == 0
     assert [redact(t) for t in texts[2:]] == texts[2:]
+    assert redact("password: hunter2hunter$2abc! token=x9$Kq!z7Lm.") == "password: <secret> token=<secret>"
 
 
 PAGE = """<html><head><title>Site</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
