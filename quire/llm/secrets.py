@@ -29,7 +29,7 @@ KINDS = ("assign", "access", "hex", "guess")
 # A name before a value that is worth pricing; a second name is no value of the first.
 NAMED = (r"""(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|auth|bearer|credentials?|login|(?:api|private|access|client)_?key)"""
          r"""["']?\x20*[:=]""")
-CONTEXT = re.compile(rf"""{NAMED}\x20*["']?(?!{NAMED})([^\s"',;<>]{{6,64}})""", re.I | re.A)
+CONTEXT = re.compile(rf"""{NAMED}\x20*["']?(?!{NAMED})([^\s"',;<>]{{6,}})""", re.I | re.A)
 
 # Frequent words of passwords, most frequent first.
 COMMON_WORDS = (
@@ -62,15 +62,21 @@ def _walk_end(value: str, i: int) -> int:
     return best
 
 
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
+def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS, limit: float = math.inf) -> float:
     """log10 of the guesses needed for ``value``: the cheapest segmentation.
 
     ``cost[i]`` is the least cost of the first i characters.  The empty value
-    costs 0.
+    costs 0.  Costs of ``limit`` or more may come out as infinite: cuts that
+    reach it are not followed, which keeps long values cheap to price.
     """
-    low = value.lower()
+    low = "".join(c.lower()[0] for c in value)  # as long as the value
     cost = [0.0] + [math.inf] * len(low)
+    last = 0  # the furthest end of a cut below the limit
     for i, c in enumerate(low):
+        if i > last:
+            break
+        if cost[i] >= limit:
+            continue
         # One character of brute force: its alphabet's size.
         alphabet = 10 if c.isdigit() else 26 if c == value[i] and "a" <= c <= "z" else 52 if c.isalpha() else 95
         steps = [(i + 1, math.log10(alphabet))]
@@ -81,13 +87,17 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
         if end - i >= 3:
             steps.append((end, math.log10(50 * (end - i))))
         for size in range(1, (len(low) - i) // 2 + 1):
+            if cost[i] + size * math.log10(36) >= limit:
+                break
             unit, times = low[i:i + size], 1
             while low.startswith(unit, i + times * size):
                 times += 1
             if times > 1 and times * size >= 3:
                 steps.append((i + times * size, size * math.log10(36) + math.log10(times)))
         for end, price in steps:
-            cost[end] = min(cost[end], cost[i] + price)
+            if cost[i] + price < limit:
+                cost[end] = min(cost[end], cost[i] + price)
+                last = max(last, end)
     return cost[-1]
 
 
@@ -108,7 +118,7 @@ def find_secrets(text: str | None, min_guesses: float = 8.0) -> list[Span]:
             while at < len(base) and base[at].value <= m.start(1):
                 covered = max(covered, base[at].end)
                 at += 1
-            if covered < m.end(1) and guess_cost(m[1]) >= min_guesses:
+            if covered < m.end(1) and guess_cost(m[1], limit=min_guesses) >= min_guesses:
                 spans.append(Span(m.start(1), "guess", m.end(1), m.start(1)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -89,6 +89,22 @@ def test_guess_cost_takes_the_cheapest_cut():
     assert guess_cost("abababab") < guess_cost("abkwqtzr") and guess_cost("2012-05-14") <= 4
 
 
+def test_long_values_are_found_whole():
+    # Made-up credentials.
+    token = "".join(random.Random(7).choices("abcdefghijkmnpqrstuvwxyz0123456789$!", k=100_000))
+    assert [(s.kind, s.start, s.end) for s in find_secrets(f"auth: {token} end")] == [("guess", 6, 100_006)]
+    assert redact(f"private_key={token[:200]}\n") == "private_key=<secret>\n"
+    assert find_secrets("auth: " + "xy" * 20_000) == find_secrets("auth: " + "-" * 100_000) == []
+    assert [s.end for s in find_secrets("pwd: " + "İ" * 3 + "x9$Kq!z7Lm")] == [18]
+
+
+def test_cost_limit_changes_no_verdict():
+    rnd = random.Random(8)
+    for _ in range(300):
+        value = "".join(rnd.choice(["password", "123", "2012-05-14", "ab", "K", "$", "zz", "x9"]) for _ in range(rnd.randrange(1, 7)))
+        assert (guess_cost(value) >= 8) == (guess_cost(value, limit=8.0) >= 8)
+
+
 def test_masked_texts_hold_no_secret(spark):
     # Made-up credentials again.
     texts = ['password = "hunter2hunter2" and pwd: x9$Kq!z7Lm', "token=" + "a1" * 20_000, None, "", "nothing here"]
