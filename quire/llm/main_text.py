@@ -4,10 +4,12 @@ Every piece of text hangs on a path of tags from the root of its page.  Text
 length and punctuation are added up per path and divided by the number of
 pieces; prose has long pieces with punctuation, menus have neither.  The two
 ratios are fused, and smoothed over the page's tree by adding them up in every
-enclosing element.  The content is the innermost element that still holds
-nearly all of the score, so short headings and one-word paragraphs inside it
-stay.  Elements that a page itself names as something else (navigation,
-adverts, comments, forms) never count.
+enclosing element.  The content is the page's article or main element, or else
+the innermost element that still holds nearly all of the score, so short
+headings and one-word paragraphs inside it stay.  Elements beside it with
+headings or sentences of their own belong to it too.  Elements that a page
+itself names as something else (navigation, adverts, comments, forms) never
+count.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ RAW = frozenset("script style textarea title noscript template iframe noembed no
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table select article section div body main aside nav form header footer".split())
+ARTICLES = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl blockquote pre table figure".split())
 
 NOT_CONTENT = frozenset("nav footer aside form button select dialog menu svg canvas audio video object head".split())
@@ -70,8 +74,9 @@ class Piece(NamedTuple):
 
 def _element(tag: str, attrs: str, parent: Element) -> Element:
     given = {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in ATTRIBUTE.finditer(attrs)} if attrs.strip() else {}
-    label = f"{tag}.{given['class']}" if given.get("class") else tag
-    prose = parent.prose or tag in ("article", "main") or given.get("role") == "main"
+    name = "main" if given.get("role") == "main" else tag
+    label = f"{name}.{given['class']}" if given.get("class") else name
+    prose = parent.prose or name in ARTICLES
     skipped = parent.skipped or tag in NOT_CONTENT or (tag == "header" and not parent.prose)
     if given and not skipped and tag not in ("html", "body", "article", "main"):
         named = set(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{given.get('class', '')} {given.get('id', '')}"))
@@ -153,9 +158,33 @@ def _path_scores(found: list[Piece]) -> dict[tuple[str, ...], float]:
     return {k: length[k] * (1 + marks[k] / count[k]) * (10 if prose[k] else 1) for k in length}
 
 
+def _tags(path: tuple[str, ...]) -> list[str]:
+    return [label.partition(".")[0] for label in path]
+
+
+def _content_paths(found: list[Piece], scores: dict[tuple[str, ...], float], share: float) -> set[tuple[str, ...]]:
+    """Paths that are content by themselves: headings, and pieces that are sentences on average.
+
+    On a page that names its article only what lies inside counts, and the
+    page's headline if the article has none.
+    """
+    length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
+    for p in found:
+        if text := p.text.strip():
+            length[p.path] += len(text)
+            marks[p.path] += sum(map(text.count, ".,;:!?"))
+            count[p.path] += 1
+    content = {k for k in scores if not HEADINGS.isdisjoint(_tags(k)) or (length[k] >= 40 * count[k] and marks[k] >= count[k])}
+    inside = {p.path for p in found if p.prose}
+    if sum(v for k, v in scores.items() if k in inside) < share * sum(scores.values()):
+        return content
+    headline = {k for k in content if "h1" in _tags(k)}
+    return content & inside | (headline if headline.isdisjoint(inside) else set())
+
+
 def _is_menu(path: tuple[str, ...], scores: dict[tuple[str, ...], float]) -> bool:
     """A list whose items are links and nothing else."""
-    tags = [label.partition(".")[0] for label in path]
+    tags = _tags(path)
     if "li" not in tags or "a" not in tags[(item := len(tags) - 1 - tags[::-1].index("li")):]:
         return False
     return not any(other[:item + 1] == path[:item + 1] and "a" not in [x.partition(".")[0] for x in other[item:]]
@@ -173,8 +202,10 @@ def main_text(page: str | None, share: float = 0.8) -> str:
     found = pieces(page)
     all_scores = _path_scores(found)
     scores = {k: v for k, v in all_scores.items() if not _is_menu(k, all_scores)}
+    content = _content_paths(found, scores, share)
     root: tuple[str, ...] = ()
-    while scores:
+    beside: set[tuple[str, ...]] = set()
+    while scores and ARTICLES.isdisjoint(_tags(root[-1:])):
         below = defaultdict(float)
         for path, score in scores.items():
             if path[:len(root)] == root and len(path) > len(root):
@@ -182,12 +213,14 @@ def main_text(page: str | None, share: float = 0.8) -> str:
         total = sum(v for k, v in scores.items() if k[:len(root)] == root)
         best = max(below, key=below.get, default=None)
         tag = best[-1].partition(".")[0] if best else ""
-        if not best or below[best] < share * total or tag in TEXT_BLOCKS or tag in INLINE:
+        if not best or below[best] < share * total or tag in TEXT_BLOCKS or tag in INLINE or root in content:
             break
+        beside |= {k[:len(best)] for k in content if k[:len(root)] == root and k[:len(best)] != best}
         root = best
+    chosen = {p.path for p in found if p.path[:len(root)] == root or any(p.path[:len(b)] == b for b in beside)}
     blocks: dict[int, list[str]] = defaultdict(list)
     for p in found:
-        if p.path[:len(root)] == root and (p.path in scores or p.path not in all_scores):
+        if p.path in chosen and (p.path in scores or p.path not in all_scores):
             blocks[p.block].append(p.text)
     return " ".join(t for b in blocks.values() if (t := " ".join("".join(b).split())))
 

@@ -130,3 +130,20 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "v", ""), (4, "w", '<p title="open>a < b')], "page_id long, url string, html string")
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_main_text(pages).collect()}
     assert got[1] == (text, len(text)) and got[2] == got[3] == ("", 0) and len(got) == 4
+
+
+LONG = "<p>" + "A long paragraph, with commas, and some more words to read. " * 12 + "</p>"
+
+
+@pytest.mark.parametrize("body,kept,dropped", [
+    (f'<article><h1>Title</h1><div class="body">{LONG}</div></article>', ["Title A long"], []),
+    (f'<article><div class="a">{LONG}</div><section class="b"><p>Short end.</p></section></article>', ["Short end."], []),
+    (f'<div role="main" class="x"><h1>Title</h1><div>{LONG}</div></div>', ["Title A long"], []),
+    (f'<div class="post"><h2><a href="/1">Title</a></h2><div class="entry">{LONG}</div></div><div class="x">Log in</div>', ["Title A long"], ["Log in"]),
+    (f'<div class="a">{LONG}</div><div class="b"><p>The last part of the text, which is much shorter.</p></div>', ["much shorter."], []),
+    (f'<h1>Title</h1><article>{LONG}</article><div class="x"><h3>Latest</h3>Read this too, it is new, and it costs nothing.</div>',
+     ["Title A long"], ["Latest", "Read this"]),
+    (f'<article class="a">{LONG}</article><article class="b"><p>A second article, which is very much shorter.</p></article>', ["A second"], [])])
+def test_parts_beside_the_longest_stay(body, kept, dropped):
+    text = main_text(f"<html><body>{body}</body></html>")
+    assert all(k in text for k in ["A long paragraph", *kept]) and not any(d in text for d in dropped)
