@@ -106,25 +106,26 @@ def fit_language_model(rows: list[tuple[str, str]], landmarks_per_language: int
 
 
 def _training_rows(docs: DataFrame, fold: Column, per_language: int) -> list[tuple[str, str]]:
-    """About ``per_language`` rows of each language, chosen by a hash of the text."""
+    """About ``per_language`` distinct texts of each language, chosen by a hash of the text; all if there are fewer."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & fold).select("text", "lang")
-    sizes = known.groupBy("lang").count().collect()
+    # Copies are chosen together, so only distinct texts count.
+    sizes = known.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()
     share = F.lit(0.0)
     for r in sizes:
         share = F.when(F.col("lang") == r["lang"], F.lit(per_language / r["count"])).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    return [(r["text"], r["lang"]) for r in known.where(place < share).dropDuplicates(["text"]).collect()]
+    return sorted((r["text"], r["lang"]) for r in known.where(place < share).distinct().collect())
 
 
 def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang", per_language: int = 300) -> DataFrame:
     """(id, lang_pred, score) for every text.
 
-    The model learns from about ``per_language`` rows of each language among
-    those where ``learn_from`` holds and text and language are known; the rest
-    of its input is the text alone.  Texts that are NULL or hold no letter get
-    ``und`` and score 0, and so does everything if there is nothing to learn
-    from.  Repeated texts get equal answers; the first language in
+    The model learns from about ``per_language`` distinct texts of each
+    language among the rows where ``learn_from`` holds and text and language
+    are known; the rest of its input is the text alone.  Texts that are NULL or
+    hold no letter get ``und`` and score 0, and so does everything if there is
+    nothing to learn from.  Repeated texts get equal answers; the first language in
     alphabetical order wins a tie.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),

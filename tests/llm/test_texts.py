@@ -36,6 +36,16 @@ def test_languages_of_unseen_texts(corpus):
     assert all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_language_of_many_copies_is_learned(spark):
+    rnd = random.Random(9)
+    copied = [_prose(rnd, "de") for _ in range(5)]
+    rows = [(i, copied[0 if i < 3900 else i % 5], "de") for i in range(4000)]
+    rows += [(5000 + i, _prose(rnd, "en"), "en") for i in range(100)] + [(6000 + i, _prose(rnd, "de"), None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_languages(docs, F.lit(True), per_language=20).groupBy(F.expr("doc_id div 1000 as part"), "lang_pred").count()
+    assert {tuple(r) for r in got.where("part >= 5").collect()} == {(5, "en", 100), (6, "de", 20)}
+
+
 def test_nothing_to_learn_languages_from(corpus):
     assert {r["lang_pred"] for r in identify_languages(corpus, F.lit(False)).collect()} == {"und"}
     assert identify_languages(corpus.limit(0), F.lit(True)).count() == 0
