@@ -28,52 +28,59 @@ def _features(hasher: WordHasher, texts: list[str | None]) -> tuple[np.ndarray,
     return (words >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), at
 
 
+class Cues(NamedTuple):
+    columns: np.ndarray  # hashed features in use, ascending
+    odds: np.ndarray     # log odds of each for toxic texts, over all labelled rows
+
+
 class OrdinalModel(NamedTuple):
-    columns: np.ndarray     # hashed features in use, ascending
+    columns: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray  # ascending
 
-    def above(self, present: np.ndarray) -> np.ndarray:
-        """P(severity > k) for every row and threshold, from a 0/1 matrix of the features in use."""
-        return 1 / (1 + np.exp(-np.clip((present @ self.weights)[:, None] - self.thresholds, -30, 30)))
+    def above(self, row: np.ndarray, column: np.ndarray, rows: int) -> np.ndarray:
+        """P(severity > k) for every row and threshold, from the pairs (row, column) of features held."""
+        total = np.bincount(row, weights=self.weights[column], minlength=rows)
+        return 1 / (1 + np.exp(-np.clip(total[:, None] - self.thresholds, -30, 30)))
 
 
-def presence(columns: np.ndarray, features: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Rows x columns: which of the features in use each text holds."""
-    out = np.zeros((len(at) - 1, len(columns)), dtype=np.float32)
-    if len(columns):
-        place = np.full((1 << FEATURE_BITS), -1, dtype=np.int32)
-        place[columns] = np.arange(len(columns))
-        found = place[features]
-        used = np.flatnonzero(found >= 0)
-        out[np.searchsorted(at, used, side="right") - 1, found[used]] = 1
-    return out
+def held_columns(columns: np.ndarray, features: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs (row, column) in order: which of the features in use each text holds."""
+    place = np.full((1 << FEATURE_BITS), -1, dtype=np.int32)
+    place[columns] = np.arange(len(columns))
+    found = place[features]
+    used = np.flatnonzero(found >= 0)
+    pairs = np.unique((np.searchsorted(at, used, side="right") - 1) << FEATURE_BITS | found[used])
+    return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
-def fit_ordinal(columns: np.ndarray, x: np.ndarray, severity: np.ndarray, grades: int, decay: float = 3e-5,
+def fit_ordinal(cues: Cues, row: np.ndarray, column: np.ndarray, severity: np.ndarray, grades: int, decay: float = 3e-5,
                 steps: int = 800, rate: float = 0.05) -> OrdinalModel:
     """Maximum likelihood of the cumulative logits over all thresholds (Adam, full batches).
 
+    A cue too rare for the sampled rows keeps its log odds over all rows as
+    its weight; the others start at 0.
     Thresholds are a first value and positive gaps, which keeps them ordered.
     """
     above = (severity[:, None] > np.arange(grades)).astype(np.float64)
-    w = np.zeros(x.shape[1] + grades)
-    w[x.shape[1]] = 2.0
+    n, size = len(severity), len(cues.columns)
+    rest = np.where(np.bincount(column, minlength=size) > 0, 0.0, cues.odds)  # where weights decay to
+    w = np.concatenate([rest, [2.0], np.zeros(grades - 1)])
     m, v = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
-        weights, first, gaps = w[:x.shape[1]], w[x.shape[1]], np.exp(w[x.shape[1] + 1:])
+        weights, first, gaps = w[:size], w[size], np.exp(w[size + 1:])
         thresholds = first + np.concatenate([[0], np.cumsum(gaps)])
-        error = OrdinalModel(columns, weights, thresholds).above(x) - above
+        error = OrdinalModel(cues.columns, weights, thresholds).above(row, column, n) - above
         down = -error.mean(axis=0)
-        grad = np.concatenate([x.T @ error.sum(axis=1) / len(x) + decay * weights, [down.sum()],
-                               [down[k + 1:].sum() * g for k, g in enumerate(gaps)]])
+        grad = np.concatenate([np.bincount(column, weights=error.sum(axis=1)[row], minlength=size) / n + decay * (weights - rest),
+                               [down.sum()], [down[k + 1:].sum() * g for k, g in enumerate(gaps)]])
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad * grad
         w -= rate * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
-    return OrdinalModel(columns, w[:x.shape[1]], w[x.shape[1]] + np.concatenate([[0], np.cumsum(np.exp(w[x.shape[1] + 1:]))]))
+    return OrdinalModel(cues.columns, w[:size], w[size] + np.concatenate([[0], np.cumsum(np.exp(w[size + 1:]))]))
 
 
-def _cues(labelled: DataFrame, most: int) -> np.ndarray:
-    """The ``most`` features that speak most clearly for toxic texts, counted over all labelled rows."""
+def _cues(labelled: DataFrame) -> Cues:
+    """All features that speak clearly for toxic texts, counted over all labelled rows."""
     def make():
         hasher = WordHasher(ALPHANUMERIC, PREFIX_BYTES)
 
@@ -94,13 +101,13 @@ def _cues(labelled: DataFrame, most: int) -> np.ndarray:
     counts = map_batches(labelled.select("toxic", "text"), make, "feature long, bad long, good long").groupBy("feature").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad > 2")
     odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    clear = odds / F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
-    rows = counts.select("feature", clear.alias("z")).where("z > 2.5").orderBy(F.desc("z"), "feature").limit(most).collect()
-    return np.array(sorted(r["feature"] for r in rows), dtype=np.int64)
+    clear = F.col("odds") / F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
+    rows = sorted(counts.withColumn("odds", odds).where(clear > 2.5).select("feature", "odds").collect())
+    return Cues(np.array([r["feature"] for r in rows], dtype=np.int64), np.array([r["odds"] for r in rows], dtype=np.float64))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", grades: int = 3, rows_per_class: int = 4000, cues: int = 600) -> DataFrame:
+                   label_col: str = "toxic", grades: int = 3, rows_per_class: int = 4000) -> DataFrame:
     """(id, severity, toxic) for every text: expected severity from 0 to ``grades``, and whether it is likely above 0.
 
     Labels say toxic (1) or not (0).  A toxic row's grade follows from how many
@@ -113,7 +120,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn_from.alias("learn"))
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
     labelled = rows.where("learn").join(marked, "id").select("id", "toxic", "text")
-    columns = _cues(labelled, cues)
+    cues = _cues(labelled)
+    columns = cues.columns
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, rows_per_class / max(1, sizes.get(1, 0))).otherwise(rows_per_class / max(1, sizes.get(0, 0)))
     sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 < share)
@@ -122,22 +130,19 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
         hasher = WordHasher(ALPHANUMERIC, PREFIX_BYTES)
 
         def columns_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-            x = presence(columns, *_features(hasher, batch.column(1).to_pylist()))
-            return pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.flatnonzero(r) for r in x], pa.list_(pa.int32()))],
-                                              names=["toxic", "held"])
+            row, column = held_columns(columns, *_features(hasher, batch.column(1).to_pylist()))
+            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, column.astype(np.int32))], names=["toxic", "held"])
         return columns_of
 
     held = map_batches(sample.select("toxic", "text"), find, "toxic int, held array<int>").toPandas()
     model = None
     if len(columns) and sizes.get(1):
-        x = np.zeros((len(held), len(columns)))
-        for i, h in enumerate(held["held"]):
-            x[i, np.asarray(h, dtype=np.int64)] = 1
-        toxic = held["toxic"].to_numpy()
-        count = x.sum(axis=1)
+        toxic, count = held["toxic"].to_numpy(), held["held"].map(len).to_numpy(dtype=np.int64)
+        row, column = np.repeat(np.arange(len(held)), count), np.concatenate([np.zeros(0, np.int64), *held["held"]]).astype(np.int64)
         cuts = np.quantile(count[toxic == 1], np.arange(1, grades) / grades) if toxic.any() else np.zeros(grades - 1)
         severity = np.where(toxic == 1, 1 + (count[:, None] > cuts).sum(axis=1), 0)
-        model = fit_ordinal(columns, x, severity, grades)
+        model = fit_ordinal(cues, row, column, severity, grades)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
@@ -147,7 +152,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
             if sent.value is None:
                 above = np.zeros((batch.num_rows, 1))
             else:
-                above = sent.value.above(presence(sent.value.columns, *_features(hasher, batch.column(1).to_pylist())))
+                above = sent.value.above(*held_columns(sent.value.columns, *_features(hasher, batch.column(1).to_pylist())), batch.num_rows)
             return pa.RecordBatch.from_arrays([batch.column(0), pa.array(above.sum(axis=1).astype(np.float64)), pa.array(above[:, 0] >= 0.5)],
                                               names=["id", "severity", "toxic"])
         return score

@@ -63,6 +63,21 @@ def test_toxic_texts_stand_out(spark):
     assert score_toxicity(docs, labels.limit(0), F.lit(True)).where("toxic").count() == 0
 
 
+def test_rare_insults_count_beside_many_common_ones(spark):
+    rnd = random.Random(10)
+    # Made-up texts; 700 compounds of 'grumbix' and the rare 'snorkal' play the insults.
+    common = [f"grumbix{i:03}" for i in range(700)] * 8
+    rnd.shuffle(common)
+    rows = [(i, " ".join([_prose(rnd, "en", 20), *common[14 * i:14 * i + 14]]), 1) for i in range(400)]
+    rows += [(1000 + i, _prose(rnd, "en", 20) + " snorkal", 1) for i in range(6)]
+    rows += [(2000 + i, _prose(rnd, "en", 20), 0) for i in range(2000)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(9000, "the river snorkal"), (9001, "the river")], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    for sampled in (4000, 20):  # also if no sampled row holds the rare one
+        got = score_toxicity(docs, labels, F.lit(True), rows_per_class=sampled).where("doc_id >= 9000")
+        assert {r["doc_id"]: r["toxic"] for r in got.collect()} == {9000: True, 9001: False}
+
+
 def test_quality_of_unseen_texts(spark):
     rnd = random.Random(6)
     junk = lambda: " ".join(rnd.choice(WORDS["en"]).upper() + "!!" for _ in range(40))
