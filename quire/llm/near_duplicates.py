@@ -1,35 +1,22 @@
 """Groups of near-duplicate texts: SuperMinHash signatures, banding, exact verification.
 
-1. A text becomes its set of distinct word shingles (64-bit hashes).  Texts
-   with equal sets collapse into one class before anything else, so thousands
-   of exact copies cost one representative.
-2. SuperMinHash gives every representative a signature.  Each shingle visits
-   the signature's positions in an order of its own, in one random rank per
-   turn, and a text stops as soon as no later turn can lower a position.
-3. Representatives that agree on a band of positions meet in a bucket.  Pairs
-   are never all emitted: first, every bucket is compared with one *pivot*.
-   Buckets that are one group then are done.  The texts of the others are
-   compared in blocks of bounded size, each by one matrix product, which
-   returns no more than one row per text.
-4. A link counts only if the full shingle sets are similar enough.
+A text becomes its set of distinct word shingles (64-bit hashes), and
+SuperMinHash gives every set a signature.  Each shingle visits the signature's
+positions in an order of its own, in one random rank per turn, and a text stops
+as soon as no later turn can lower a position.  Texts that agree on a band of
+positions are compared on their full sets.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.batches import map_batches
-from quire.llm.components import components
-from quire.llm.hashing import SPACED, WordHasher, mix, shingles
-from quire.session import materialize, scratch_path
+from quire.llm.hashing import mix
+from quire.llm.set_links import similar_groups
 
 POSITIONS = 128  # a power of two
-BLOCK_TEXTS = 512
 BAND_ROWS = 4    # at similarity 0.8, 32 bands of 4 miss a pair with probability 5e-8
 
 
@@ -67,111 +54,10 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
     return h.view(np.int64)
 
 
-def _sets(hasher: WordHasher, texts: list[str | None], size: int) -> list[np.ndarray]:
-    words, at = hasher(texts)
-    return [np.unique(shingles(words[at[i]:at[i + 1]], size)) for i in range(len(texts))]
-
-
-def _signer(size: int):
-    def make():
-        hasher = WordHasher(SPACED)
-
-        def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-            sets = _sets(hasher, batch.column(1).to_pylist(), size)
-            counts = np.array([len(s) for s in sets])
-            bands = _bands(super_minhash(np.concatenate(sets), np.repeat(np.arange(len(sets)), counts), len(sets)))
-            width = bands.shape[1]
-            return pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(counts, pa.int64()),
-                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(np.arange(0, len(sets) * width + 1, width, dtype=np.int32), bands.ravel()),
-            ], names=["id", "n_shingles", "set_key", "bands"])
-        return sign
-    return make
-
-
-def _set_writer(size: int):
-    def make():
-        hasher = WordHasher(SPACED)
-        return lambda batch: pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in _sets(hasher, batch.column(1).to_pylist(), size)], pa.binary())],
-            names=["id", "shingles"])
-    return make
-
-
-def _linker(percent: int):
-    def make():
-        def link(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                if len(a) > len(b):
-                    a, b = b, a
-                at = np.searchsorted(b, a)
-                common = int((b[np.minimum(at, len(b) - 1)] == a).sum())
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            return batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-        return link
-    return make
-
-
-def _block_linker(percent: int):
-    """Compares all texts of a block with each other and returns how their groups merge."""
-    def link(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles").chunk(0)]
-        names, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
-        sizes = np.array([len(s) for s in sets])
-        _, column = np.unique(np.concatenate(sets), return_inverse=True)
-        order = np.argsort(column, kind="stable")
-        owner, column = np.repeat(np.arange(len(sets)), sizes)[order], column[order]
-        common = np.zeros((len(sets), len(sets)))
-        for start in range(0, int(column[-1]) + 1, 4096):  # so many shingles at a time
-            part = slice(*np.searchsorted(column, [start, start + 4096]))
-            held = np.zeros((len(sets), 4096), dtype=np.float32)
-            held[owner[part], column[part] - start] = 1
-            common += held @ held.T
-        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-        label = np.arange(len(names))
-        while True:  # the smallest group that links reach inside the block
-            near = np.where(linked, label[group], len(names)).min(axis=1)
-            least = label.copy()
-            np.minimum.at(least, group, near)
-            if (least == label).all():
-                break
-            label = least
-        moved = np.flatnonzero(names[label] != names)
-        return pa.table({"a": names[moved], "b": names[label[moved]]})
-    return link
-
-
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component) for all near-duplicates among the bucket ``members``.
-
-    ``members`` has bucket, id, n (set size) and pull (how many texts its
-    buckets hold).  An original shares more buckets with its altered copies
-    than they do with each other, so the text with the most pull is the pivot.
-    """
-    chosen = members.groupBy("bucket").agg(F.max_by(F.struct("id", "n"), F.struct("pull", -F.col("id"))).alias("p")).select(
-        "bucket", F.col("p.id").alias("b"), F.col("p.n").alias("bn"))
-    pairs = (members.join(chosen, "bucket")
-             .where((F.col("id") != F.col("b")) & (100 * F.least("n", "bn") >= percent * F.greatest("n", "bn")))
-             .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct())
-    full = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
-    groups = components(map_batches(full, _linker(percent), "a long, b long"))
-
-    rest = (members.join(chosen.select("bucket", F.col("b").alias("id")), ["bucket", "id"], "left_anti")
-            .join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .select("bucket", "id", F.coalesce("component", "id").alias("group")))
-    several = rest.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count(F.lit(1)).alias("size")).where(
-        "lo < hi").select("bucket", F.ceil(F.col("size") / BLOCK_TEXTS).cast("int").alias("slots"))
-    slot, other = F.pmod(F.xxhash64("id"), F.col("slots")).cast("int"), F.col("other")
-    placed = rest.join(several, "bucket").withColumn("slot", slot).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).where(
-        (other != F.col("slot")) | (F.col("slots") == 1))
-    blocks = placed.select("bucket", F.least("slot", "other").alias("lo"), F.greatest("slot", "other").alias("hi"), "id", "group").join(sets, "id")
-    merged = blocks.groupBy("bucket", "lo", "hi").applyInArrow(_block_linker(percent), "a long, b long")
-    return components(merged.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+def _buckets(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    counts = [len(s) for s in sets]
+    bands = _bands(super_minhash(np.concatenate(sets), np.repeat(np.arange(len(sets)), counts), len(sets)))
+    return bands.ravel(), np.arange(len(sets) + 1) * bands.shape[1]
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -186,28 +72,5 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     distinct integers; a row without an id is a group of its own with a NULL
     component and is kept.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    path = scratch_path(spark, "signatures")
-    map_batches(texts, _signer(shingle_words), "id long, n_shingles long, set_key binary, bands array<long>").write.parquet(path)
-    signed = spark.read.parquet(path)
-    with_set = signed.where("set_key is not null and id is not null")
-    classes = with_set.groupBy("set_key").agg(F.min("id").alias("first"))
-    first = with_set.select("id", "n_shingles", "bands").join(
-        classes.select(F.col("first").alias("id")), "id", "left_semi")
-    members = first.select(F.struct("id", F.col("n_shingles").alias("n")).alias("doc"), F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = materialize(members.join(shared, "bucket").groupBy("doc").agg(
-        F.sum("size").alias("pull"), F.collect_list("bucket").alias("buckets")).select(F.explode("buckets").alias("bucket"), "doc.*", "pull"))
-    sets_path = scratch_path(spark, "shingle-sets")
-    map_batches(texts.join(members.select("id").distinct(), "id", "left_semi"), _set_writer(shingle_words),
-                "id long, shingles binary").write.parquet(sets_path)
-    groups = _links(members, spark.read.parquet(sets_path), percent)
-    class_group = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        "set_key", F.coalesce("component", "first").alias("component"))
-    # Sets without a partner (NULL keys included) take part in the join under no key at all.
-    joined = signed.select("id", "n_shingles", F.coalesce("set_key", F.col("id").cast("string").cast("binary")).alias("set_key")).join(
-        class_group, "set_key", "left")
-    component = F.coalesce("component", "id")
-    return joined.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
+    found = similar_groups(docs, _buckets, id_col, text_col, shingle_words, percent)
+    return found.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))

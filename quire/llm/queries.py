@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.batches import held_out
 from quire.llm.contamination import benchmark_overlap
+from quire.llm.jaccard_join import jaccard_groups
 from quire.llm.language import identify_languages
 from quire.llm.main_text import extract_main_text
 from quire.llm.near_duplicates import near_duplicate_groups
@@ -91,3 +92,8 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return jaccard_groups(read_table(spark, tables_dir, "documents"))
