@@ -5,7 +5,8 @@ equal sets, compares the members of each bucket on their full sets and joins
 what links reach.  Pairs are never all emitted: first, every bucket is
 compared with one *pivot*.  Buckets that are one group then are done.  The
 texts of the others are compared in blocks of bounded size, each by one matrix
-product, which returns no more than one row per text.
+product, which returns no more than one row per text: first by sketches, which
+rule out most pairs, then what is left by full sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from quire.session import materialize, scratch_path
 
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 2_000_000  # 16 MB
+SKETCH_BITS = 11            # a sketch has 2**11 bits
 
 
 def shingle_sets(hasher: WordHasher, texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -53,9 +55,12 @@ def _signer(size: int, buckets_of: Callable[[list[np.ndarray]], tuple[np.ndarray
 def _set_writer(size: int):
     def make():
         hasher = WordHasher(SPACED)
-        return lambda batch: pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(hasher, batch.column(1).to_pylist(), size)], pa.binary())],
-            names=["id", "shingles"])
+
+        def write(batch: pa.RecordBatch) -> pa.RecordBatch:
+            sets = shingle_sets(hasher, batch.column(1).to_pylist(), size)
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+                                               pa.array([_sketch(s) for s in sets], pa.binary())], names=["id", "shingles", "sketch"])
+        return write
     return make
 
 
@@ -75,12 +80,26 @@ def _linker(percent: int):
     return make
 
 
+def _merge(linked: np.ndarray, table: pa.Table) -> pa.Table:
+    """How the groups of a block's texts merge, given which texts are linked: each group with the smallest that it reaches."""
+    names, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
+    label = np.arange(len(names))
+    while True:
+        near = np.where(linked, label[group], len(names)).min(axis=1)
+        least = label.copy()
+        np.minimum.at(least, group, near)
+        if (least == label).all():
+            break
+        label = least
+    moved = np.flatnonzero(names[label] != names)
+    return pa.table({"a": names[moved], "b": names[label[moved]]})
+
+
 def _block_linker(percent: int):
-    """Compares all texts of a block with each other and returns how their groups merge."""
+    """Compares all texts of a block with each other on their full sets."""
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table.column("shingles").chunk(0)]
-        names, group = np.unique(table.column("group").to_numpy(), return_inverse=True)
         sizes = np.array([len(s) for s in sets])
         _, column = np.unique(np.concatenate(sets), return_inverse=True)
         order = np.argsort(column, kind="stable")
@@ -91,20 +110,38 @@ def _block_linker(percent: int):
             held = np.zeros((len(sets), 4096), dtype=np.float32)
             held[owner[part], column[part] - start] = 1
             common += held @ held.T
-        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-        label = np.arange(len(names))
-        while True:  # the smallest group that links reach inside the block
-            near = np.where(linked, label[group], len(names)).min(axis=1)
-            least = label.copy()
-            np.minimum.at(least, group, near)
-            if (least == label).all():
-                break
-            label = least
-        moved = np.flatnonzero(names[label] != names)
-        return pa.table({"a": names[moved], "b": names[label[moved]]})
+        return _merge(100 * common >= percent * (sizes[:, None] + sizes - common), table)
     return link
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Per class of shingles, whether the set holds an odd number: two sets differ in at least as many shingles as bits."""
+    return np.packbits(np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=1 << SKETCH_BITS) & 1).tobytes()
+
+
+def _block_sifter(percent: int):
+    """Finds which texts of a block may be similar, by sketches; the result links at least all similar texts of other groups."""
+    def sift(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        bits = np.stack([np.unpackbits(np.frombuffer(s.as_buffer(), np.uint8)) for s in table.column("sketch").chunk(0)]).astype(np.float32)
+        held, n, group = bits.sum(axis=1), table.column("n").to_numpy(), table.column("group").to_numpy()
+        differ = held[:, None] + held - 2 * (bits @ bits.T)
+        near = ((100 + percent) * differ <= (100 - percent) * (n[:, None] + n)) & (group[:, None] != group)
+        return _merge(near, table.select(["id"]).rename_columns(["group"]))
+    return sift
+
+
+def _blocks(members: DataFrame, key: str) -> DataFrame:
+    """Deals the members of each ``key`` with several groups to blocks in which any two of them meet."""
+    slots = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)
+    several = members.groupBy(key).agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.ceil(slots).cast("int").alias("slots")).where(
+        "lo < hi").select(key, "slots")
+    slot, other = F.pmod(F.xxhash64("id"), F.col("slots")).cast("int"), F.col("other")
+    placed = members.join(several, key).withColumn("slot", slot).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).where(
+        (other != F.col("slot")) | (F.col("slots") == 1))
+    return placed.select(key, F.least("slot", "other").alias("lo"), F.greatest("slot", "other").alias("hi"), "id", "n", "group")
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) for all near-duplicates among the bucket ``members``.
 
@@ -124,14 +161,13 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     rest = (members.join(chosen.select("bucket", F.col("b").alias("id")), ["bucket", "id"], "left_anti")
             .join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select("bucket", "id", "n", F.coalesce("component", "id").alias("group")))
-    slots = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)
-    several = rest.groupBy("bucket").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.ceil(slots).cast("int").alias("slots")).where(
-        "lo < hi").select("bucket", "slots")
-    slot, other = F.pmod(F.xxhash64("id"), F.col("slots")).cast("int"), F.col("other")
-    placed = rest.join(several, "bucket").withColumn("slot", slot).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1))).where(
-        (other != F.col("slot")) | (F.col("slots") == 1))
-    blocks = placed.select("bucket", F.least("slot", "other").alias("lo"), F.greatest("slot", "other").alias("hi"), "id", "group").join(sets, "id")
-    merged = blocks.groupBy("bucket", "lo", "hi").applyInArrow(_block_linker(percent), "a long, b long")
+    # Two texts may share very many buckets.  Sketches are small enough to travel to all of them, full sets go once to their cluster.
+    sifted = _blocks(rest, "bucket").join(sets.select("id", "sketch"), "id").groupBy("bucket", "lo", "hi").applyInArrow(
+        _block_sifter(percent), "a long, b long")
+    clusters = components(sifted).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    close = clusters.join(rest.select("id", "n", "group").distinct(), "id")
+    merged = _blocks(close, "cluster").join(sets.select("id", "shingles"), "id").groupBy("cluster", "lo", "hi").applyInArrow(
+        _block_linker(percent), "a long, b long")
     return components(merged.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
@@ -160,7 +196,7 @@ def similar_groups(docs: DataFrame, buckets_of: Callable[[list[np.ndarray]], tup
         F.sum("size").alias("pull"), F.collect_list("bucket").alias("buckets")).select(F.explode("buckets").alias("bucket"), "doc.*", "pull"))
     sets_path = scratch_path(spark, "shingle-sets")
     map_batches(texts.join(members.select("id").distinct(), "id", "left_semi"), _set_writer(shingle_words),
-                "id long, shingles binary").write.parquet(sets_path)
+                "id long, shingles binary, sketch binary").write.parquet(sets_path)
     groups = _links(members, spark.read.parquet(sets_path), percent)
     class_group = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "set_key", F.coalesce("component", "first").alias("component"))
