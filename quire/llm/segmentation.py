@@ -30,7 +30,8 @@ from quire.llm.batches import map_batches
 from quire.llm.hashing import mix
 
 SPACE = "▁"  # how vocabularies write a space
-SLOTS = 1_500_000    # characters of known words that a task keeps, some 150 bytes each
+SLOTS = 1_500_000    # characters of known words that a task keeps, some 50 bytes each
+LEARN_SLOTS = 100_000  # characters of new words handled at once
 LONGEST_UNIT = 512   # longer ones are cut
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -142,12 +143,13 @@ class Lattices:
 
     def _clear(self, slots: int) -> None:
         """Forgets all units and makes room for ``slots``."""
-        wide = self.v.longest
         self.known, self.known_slot, self.used = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         self.left = np.zeros(slots, dtype=np.int32)
-        self.pieces = np.empty((slots, wide), dtype=np.int32)
-        self.choice = np.empty((slots, wide), dtype=np.float32)
-        self.total = np.zeros(slots + wide)  # log of the summed weight of all ways to the unit's end
+        self.total = np.zeros(slots + self.v.longest)  # log of the summed weight of all ways to the unit's end
+        # The pieces that can begin at each slot, all in a row: where a slot's begin, and each piece's id and length.
+        self.first_piece, self.n_pieces = np.zeros(slots + 1, dtype=np.int64), 0
+        self.pieces, self.length = np.zeros(2 * slots, dtype=np.int32), np.zeros(2 * slots, dtype=np.uint8)
+        self.choice = np.zeros(2 * slots)  # slot + probability of choosing this piece or a shorter one
 
     def read(self, texts: list[str]) -> None:
         """Cuts texts into units: ``first_unit`` of each text, and each unit's slot."""
@@ -172,10 +174,16 @@ class Lattices:
         if self.used + (sizes[kept[new]] + 1).sum() > len(self.left):
             self._clear(max(SLOTS, int((sizes[kept] + 1).sum())))
             new[:] = True
-        self._learn(codes, starts[kept[new]], sizes[kept[new]], hashes[new], span)
+        starts, sizes = starts[kept[new]], sizes[kept[new]]
+        ends = np.cumsum(sizes + 1)
+        order = np.argsort(np.concatenate([self.known, hashes[new]]), kind="stable")
+        self.known = np.concatenate([self.known, hashes[new]])[order]
+        self.known_slot = np.concatenate([self.known_slot, self.used + ends - (sizes + 1)])[order]
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(ends // LEARN_SLOTS)) + 1):
+            self._learn(codes, starts[rows], sizes[rows], span)
         self.unit_slot = self.known_slot[np.searchsorted(self.known, hashes)][unit]
 
-    def _learn(self, codes: np.ndarray, starts: np.ndarray, size: np.ndarray, hashes: np.ndarray, span) -> None:
+    def _learn(self, codes: np.ndarray, starts: np.ndarray, size: np.ndarray, span) -> None:
         """Adds units: piece ids and choice probabilities for every slot and piece length, by a sum over all endings."""
         if len(size) == 0:
             return
@@ -183,9 +191,6 @@ class Lattices:
         slot = np.cumsum(size + 1) - (size + 1)
         n = int((size + 1).sum())
         self.used += n
-        order = np.argsort(np.concatenate([self.known, hashes]), kind="stable")
-        self.known = np.concatenate([self.known, hashes])[order]
-        self.known_slot = np.concatenate([self.known_slot, base + slot])[order]
         left = np.repeat(slot + size, size + 1) - np.arange(n)
         at = np.repeat(starts - slot, size + 1) + np.arange(n)
         pieces, weight = np.full((n, v.longest), -1, dtype=np.int32), np.full((n, v.longest), -np.inf, dtype=np.float32)
@@ -211,8 +216,16 @@ class Lattices:
             share = np.cumsum(np.exp(ways - top), axis=1)
             total[rows] = top[:, 0] + np.log(share[:, -1])
             choice[rows, :wide] = share / share[:, -1:]
-        self.left[base:base + n], self.pieces[base:base + n], self.choice[base:base + n] = left, pieces, choice
-        self.total[base:base + n] = total[:n]
+        self.left[base:base + n], self.total[base:base + n] = left, total[:n]
+        row, column = np.nonzero(pieces >= 0)
+        end = self.n_pieces + len(row)
+        if end > len(self.pieces):
+            self.pieces, self.length, self.choice = (np.concatenate([x[:self.n_pieces], np.zeros(end, x.dtype)])
+                                                     for x in (self.pieces, self.length, self.choice))
+        here = slice(self.n_pieces, end)
+        self.pieces[here], self.length[here], self.choice[here] = pieces[row, column], column + 1, base + row + choice[row, column].astype(np.float64)
+        self.first_piece[base:base + n + 1] = self.n_pieces + np.searchsorted(row, np.arange(n + 1))
+        self.n_pieces = end
 
     def draw(self, units: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One sampled segmentation per unit: all pieces in a row, their number and log-probability per unit."""
@@ -222,15 +235,15 @@ class Lattices:
         while len(live):
             at = place[live]
             u = _uniform(seeds[live] + _times(len(steps) + 1, _BASE)).astype(np.float32)
-            length = np.minimum((self.choice[at] < u[:, None]).sum(axis=1), np.minimum(self.left[at], self.v.longest) - 1)
-            ids = self.pieces[at, length]
-            while (bad := ids < 0).any():  # rounding can hit a length without a piece: take the next shorter one
-                length[bad] -= 1
-                ids = self.pieces[at, length]
+            chosen, bound = self.first_piece[at], at + u.astype(np.float64)
+            longer = np.arange(len(at))
+            while len(longer := longer[self.choice[chosen[longer]] < bound[longer]]):
+                chosen[longer] += 1
+            ids = self.pieces[chosen]
             log_p[live] += self.v.weight_of(ids)
             count[live] += 1
             steps.append((live, ids))
-            place[live] = at + length + 1
+            place[live] = at + self.length[chosen]
             live = live[self.left[place[live]] > 0]
         start = np.cumsum(count) - count
         out = np.empty(int(count.sum()), dtype=np.int32)
@@ -244,21 +257,20 @@ class Lattices:
         draws = _uniform(np.uint64(seed) + np.arange(1, self.left[at] + 2, dtype=np.uint64) * _BASE)
         while self.left[at]:
             wide = min(int(self.left[at]), self.v.longest)
-            weight = np.where(self.pieces[at, :wide] >= 0, self.v.weight_of(self.pieces[at, :wide]), -np.inf)
+            here = slice(self.first_piece[at], self.first_piece[at + 1])
+            pieces, weight = np.full(wide, -1), np.full(wide, -np.inf)
+            pieces[self.length[here] - 1], weight[self.length[here] - 1] = self.pieces[here], self.v.weight_of(self.pieces[here])
             mass = np.exp(weight + self.total[at + 1:at + 1 + wide] - self.total[at])
             on_way = [e for e in excluded if list(e[:len(out)]) == out]
             for e in on_way:  # what the excluded ones weigh is not to be drawn
-                step, place, value = e[len(out):], at, -self.total[at]
-                lengths = [self._length(i) for i in step]
-                for n in lengths:
-                    value += self.v.weight_of(self.pieces[place, n - 1:n])[0]
-                    place += n
-                mass[lengths[0] - 1] = max(0.0, mass[lengths[0] - 1] - np.exp(value))
+                step = e[len(out):]
+                value, first = self.v.weight_of(np.array(step)).sum(dtype=np.float64) - self.total[at], self._length(step[0]) - 1
+                mass[first] = max(0.0, mass[first] - np.exp(value))
             mass[mass < _TINY * _TINY] = 0
             total = np.cumsum(mass)
             pick = min(int(np.searchsorted(total, draws[len(out)] * total[-1], side="right")), int(np.flatnonzero(mass)[-1])) \
                 if total[-1] > 0 else int(np.argmax(weight))
-            out.append(int(self.pieces[at, pick]))
+            out.append(int(pieces[pick]))
             log_p += float(weight[pick])
             at += pick + 1
         return out, min(log_p, 0.0)
