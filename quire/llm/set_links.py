@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quire.llm.batches import map_batches
 from quire.llm.components import components
 from quire.llm.hashing import SPACED, WordHasher, shingles
+from quire.llm.id_filter import likely_in
 from quire.session import materialize, scratch_path
 
 BLOCK_TEXTS = 512
@@ -188,14 +189,14 @@ def similar_groups(docs: DataFrame, buckets_of: Callable[[list[np.ndarray]], tup
     signed = spark.read.parquet(path)
     with_set = signed.where("set_key is not null and id is not null")
     classes = with_set.groupBy("set_key").agg(F.min("id").alias("first"))
-    first = with_set.select("id", "n_shingles", "buckets").join(
-        classes.select(F.col("first").alias("id")), "id", "left_semi")
-    members = first.select(F.struct("id", F.col("n_shingles").alias("n")).alias("doc"), F.explode("buckets").alias("bucket"))
+    first = with_set.select("id", "buckets").join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    members = first.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = materialize(members.join(shared, "bucket").groupBy("doc").agg(
-        F.sum("size").alias("pull"), F.collect_list("bucket").alias("buckets")).select(F.explode("buckets").alias("bucket"), "doc.*", "pull"))
+    pull = members.join(shared, "bucket").groupBy("id").agg(F.sum("size").alias("pull"), F.collect_list("bucket").alias("buckets"))
+    members = materialize(pull.join(with_set.select("id", F.col("n_shingles").alias("n")), "id").select(
+        F.explode("buckets").alias("bucket"), "id", "n", "pull"))
     sets_path = scratch_path(spark, "shingle-sets")
-    map_batches(texts.join(members.select("id").distinct(), "id", "left_semi"), _set_writer(shingle_words),
+    map_batches(likely_in(texts, members), _set_writer(shingle_words),
                 "id long, shingles binary, sketch binary").write.parquet(sets_path)
     groups = _links(members, spark.read.parquet(sets_path), percent)
     class_group = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from quire.llm.batches import map_batches
 from quire.llm.hashing import ALPHANUMERIC, WordHasher
+from quire.llm.id_filter import likely_in
+from quire.session import materialize
 
 FEATURE_BITS = 22
 PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -79,31 +81,39 @@ def fit_ordinal(cues: Cues, row: np.ndarray, column: np.ndarray, severity: np.nd
     return OrdinalModel(cues.columns, w[:size], w[size] + np.concatenate([[0], np.cumsum(np.exp(w[size + 1:]))]))
 
 
-def _cues(labelled: DataFrame) -> Cues:
-    """All features that speak clearly for toxic texts, counted over all labelled rows."""
+def _row_counts(texts: DataFrame, columns: np.ndarray | None = None) -> DataFrame:
+    """(feature, n): how many texts hold each feature, of those in ``columns`` if given."""
+    wanted = None if columns is None else np.isin(np.arange(1 << FEATURE_BITS), columns)
+
     def make():
         hasher = WordHasher(ALPHANUMERIC, PREFIX_BYTES)
 
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            features, at = _features(hasher, batch.column(1).to_pylist())
-            toxic = np.repeat(batch.column(0).to_numpy(), np.diff(at))
+            features, at = _features(hasher, batch.column(0).to_pylist())
             row = np.repeat(np.arange(batch.num_rows), np.diff(at))
-            distinct, first = np.unique(row << FEATURE_BITS | features, return_index=True)
-            toxic, features = toxic[first], distinct & ((1 << FEATURE_BITS) - 1)
-            used, where = np.unique(features, return_inverse=True)
-            bad = np.bincount(where, weights=toxic, minlength=len(used)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(used), pa.array(bad), pa.array(np.bincount(where, minlength=len(used)) - bad)],
-                                              names=["feature", "bad", "good"])
+            if wanted is not None:
+                row, features = row[wanted[features]], features[wanted[features]]
+            held = np.unique(row << FEATURE_BITS | features) & ((1 << FEATURE_BITS) - 1)
+            used, n = np.unique(held, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(used), pa.array(n)], names=["feature", "n"])
         return count
 
-    sizes = labelled.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).first()
-    bad, good = sizes["bad"] or 0, sizes["n"] - (sizes["bad"] or 0)
-    counts = map_batches(labelled.select("toxic", "text"), make, "feature long, bad long, good long").groupBy("feature").agg(
-        F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad > 2")
-    odds = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
-    clear = F.col("odds") / F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
-    rows = sorted(counts.withColumn("odds", odds).where(clear > 2.5).select("feature", "odds").collect())
-    return Cues(np.array([r["feature"] for r in rows], dtype=np.int64), np.array([r["odds"] for r in rows], dtype=np.float64))
+    return map_batches(texts, make, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+
+
+def _cues(learning: DataFrame, toxic: DataFrame) -> Cues:
+    """All features that speak clearly for toxic texts, counted over all ``learning`` rows and the ``toxic`` ones among them."""
+    bad_rows, rows = toxic.count(), learning.count()
+    good_rows = rows - bad_rows
+    bad = _row_counts(toxic.select("text")).where("n > 2").toPandas().astype("int64")  # 2**FEATURE_BITS rows at most
+    if bad.empty:
+        return Cues(np.zeros(0, np.int64), np.zeros(0))
+    every = _row_counts(learning.select("text"), bad["feature"].to_numpy()).toPandas().astype("int64")
+    both = bad.merge(every, on="feature", suffixes=("_bad", "_all")).sort_values("feature")
+    held, other = both["n_bad"].to_numpy() + 0.5, (both["n_all"] - both["n_bad"]).to_numpy() + 0.5
+    odds = np.log(held / (bad_rows + 1)) - np.log(other / (good_rows + 1))
+    clear = odds / np.sqrt(1 / held + 1 / other) > 2.5
+    return Cues(both["feature"].to_numpy()[clear], odds[clear])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -114,17 +124,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     of the learned cues it holds compared with other toxic rows (equal parts).
     The model learns from about ``rows_per_class`` rows of either label among
     the ``docs`` rows where ``learn_from`` holds; the cues are counted over all
-    of these.  NULL and empty texts hold no cue and get the lowest severity.
+    of these, rows without a label among the harmless ones.  NULL and empty texts hold no cue and get the lowest severity.
     Without any toxic example all texts get severity 0.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn_from.alias("learn"))
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    labelled = rows.where("learn").join(marked, "id").select("id", "toxic", "text")
-    cues = _cues(labelled)
-    columns = cues.columns
+    learning = rows.where("learn").select("id", "text")
+    # Labels meet ids alone; only the few texts that are toxic or sampled are picked out and stored.
+    labelled = learning.select("id").join(marked, "id")
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic") == 1, rows_per_class / max(1, sizes.get(1, 0))).otherwise(rows_per_class / max(1, sizes.get(0, 0)))
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 < share)
+    chosen = labelled.withColumn("sampled", F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 < share).where("sampled or toxic = 1")
+    picked = materialize(likely_in(learning, chosen).join(chosen, "id"))
+    sample = picked.where("sampled")
+    cues = _cues(learning, picked.where("toxic = 1"))
+    columns = cues.columns
 
     def find():
         hasher = WordHasher(ALPHANUMERIC, PREFIX_BYTES)
