@@ -32,7 +32,7 @@ MARKUP = re.compile(
     r"""|<[!?/][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
-MAX_DEPTH = 512  # as in browsers: deeper elements count as their parent's
+MAX_DEPTH = 512  # text of deeper elements hangs on the path of the last one above
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span "
@@ -56,6 +56,13 @@ NAMES = frozenset(
     "navigation menu menus breadcrumb breadcrumbs pagination pager toolbar sidebar sidebars aside widget widgets "
     "related recommended footer copyright masthead header share sharing social comment comments disqus replies "
     "respond discussion".split())
+# Words that name a part of a page's layout, whatever it holds.
+LAYOUT = frozenset(
+    "area bar block body box button buttons card container content form group holder icon icons inner item items left line link "
+    "links list middle module outer panel placeholder post posts right row section slot space thread title tools top unit "
+    "wrap wrapper zone bottom center".split())
+# Inside an article these name parts of it.
+ARTICLE_PARTS = frozenset(("header", "discussion"))
 
 
 class Element(NamedTuple):
@@ -72,6 +79,21 @@ class Piece(NamedTuple):
     prose: bool
 
 
+def _names_other(names: str, in_article: bool) -> bool:
+    """Whether a class or id names something other than the article.
+
+    Inside an article a name counts only if nothing else is in it: share-buttons
+    does, share-price may be what the article is about.
+    """
+    for name in names.split():
+        words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+        if in_article and (words & ARTICLE_PARTS or words - NAMES - LAYOUT):
+            continue
+        if words & NAMES:
+            return True
+    return False
+
+
 def _element(tag: str, attrs: str, parent: Element) -> Element:
     given = {m[1].lower(): html.unescape((m[2] or "").strip("\"'")) for m in ATTRIBUTE.finditer(attrs)} if attrs.strip() else {}
     name = "main" if given.get("role") == "main" else tag
@@ -79,11 +101,7 @@ def _element(tag: str, attrs: str, parent: Element) -> Element:
     prose = parent.prose or name in ARTICLES
     skipped = parent.skipped or tag in NOT_CONTENT or (tag == "header" and not parent.prose)
     if given and not skipped and tag not in ("html", "body", "article", "main"):
-        named = set(re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{given.get('class', '')} {given.get('id', '')}"))
-        named = {w.lower() for w in named} & NAMES
-        if parent.prose:  # an article's own header holds its headline
-            named.discard("header")
-        skipped = (bool(named) or given.get("role", "").lower() in ROLES or "hidden" in given
+        skipped = (_names_other(f"{given.get('class', '')} {given.get('id', '')}", parent.prose) or given.get("role", "").lower() in ROLES or "hidden" in given
                    or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", "").lower())
     return Element(tag, parent.path + (label,), skipped, prose)
 
@@ -139,8 +157,8 @@ def pieces(page: str) -> list[Piece]:
             elif tag not in VOID:
                 if tag not in INLINE:
                     _close_before(stack, tag)
-                if len(stack) < MAX_DEPTH:
-                    stack.append(_element(tag, attrs, stack[-1]))
+                element = _element(tag, attrs, stack[-1])
+                stack.append(element if len(stack) < MAX_DEPTH else element._replace(path=stack[-1].path))
         markup = MARKUP.search(page, at)
     text_to(len(page))
     return out
@@ -182,13 +200,17 @@ def _content_paths(found: list[Piece], scores: dict[tuple[str, ...], float], sha
     return content & inside | (headline if headline.isdisjoint(inside) else set())
 
 
-def _is_menu(path: tuple[str, ...], scores: dict[tuple[str, ...], float]) -> bool:
-    """A list whose items are links and nothing else."""
-    tags = _tags(path)
-    if "li" not in tags or "a" not in tags[(item := len(tags) - 1 - tags[::-1].index("li")):]:
-        return False
-    return not any(other[:item + 1] == path[:item + 1] and "a" not in [x.partition(".")[0] for x in other[item:]]
-                   for other in scores)
+def _without_menus(scores: dict[tuple[str, ...], float]) -> dict[tuple[str, ...], float]:
+    """Leaves out list items that hold links and nothing else."""
+    items, other_text = {}, set()
+    for path in scores:
+        tags = _tags(path)
+        last_link = len(tags) - 1 - tags[::-1].index("a") if "a" in tags else -1
+        places = [i for i, tag in enumerate(tags) if tag == "li"]
+        other_text.update(path[:i + 1] for i in places if i > last_link)
+        if places and places[-1] < last_link:
+            items[path] = path[:places[-1] + 1]
+    return {k: v for k, v in scores.items() if k not in items or items[k] in other_text}
 
 
 def main_text(page: str | None, share: float = 0.8) -> str:
@@ -201,7 +223,7 @@ def main_text(page: str | None, share: float = 0.8) -> str:
         return ""
     found = pieces(page)
     all_scores = _path_scores(found)
-    scores = {k: v for k, v in all_scores.items() if not _is_menu(k, all_scores)}
+    scores = _without_menus(all_scores)
     content = _content_paths(found, scores, share)
     root: tuple[str, ...] = ()
     beside: set[tuple[str, ...]] = set()

@@ -7,6 +7,7 @@ writer commits them and a lost task leaves nothing half-written.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -60,7 +61,9 @@ class PartEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True  # for parts; texts that name one go through ``whole``
+        self.whole = Tokenizer.from_str(definition)
+        self.special = [t["content"] for t in json.loads(definition).get("added_tokens", [])]
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
@@ -102,6 +105,9 @@ class PartEncoder:
         new = set().union(*(parts[1:] for parts in split)).difference(known)
         self._learn(list(new))
         out = [head + b"".join([known[p] for p in parts[1:]]) for head, parts in zip(first, split)]
+        for i, text in enumerate(texts):
+            if text and any(name in text for name in self.special):
+                out[i] = array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         for part in new:
             if len(part) > _KEPT_CHARS:
                 known.pop(part, None)

@@ -23,8 +23,7 @@ from quire.session import materialize, ship_package
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 1024
 LEAF_ROWS = 128
-LARGEST = 2.0 ** 27  # components beyond are clamped, which keeps every score within 64 bits
-LOWEST = np.iinfo(np.int64).min
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 class BoxTree:
@@ -75,7 +74,10 @@ class BoxTree:
             cuts = np.flatnonzero(np.diff(leaf[todo])) + 1
             for rows in np.split(todo, cuts):
                 a, b = at[leaf[rows[0]]], at[leaf[rows[0]] + 1]
-                found = (queries[rows] @ self.vectors[a:b].T).astype(np.int64)
+                found = queries[rows] @ self.vectors[a:b].T
+                if found.dtype == object:
+                    found = np.clip(found, LOWEST + 1, HIGHEST)
+                found = found.astype(np.int64)
                 found[self.ids[a:b] == query_ids[rows][:, None]] = LOWEST
                 all_scores = np.hstack([scores[rows], found])
                 all_ids = np.hstack([ids[rows], np.broadcast_to(self.ids[a:b], found.shape)])
@@ -91,13 +93,14 @@ def _matrix(column: pa.Array, scale: int, width: int) -> tuple[np.ndarray, np.nd
             x = v.values.to_numpy(zero_copy_only=False).astype(np.float64)
             use[i] = np.isfinite(x).all()
             if use[i]:
-                out[i, :len(x)] = np.clip(np.floor(scale * x), -LARGEST, LARGEST)
+                out[i, :len(x)] = np.floor(scale * x)
     return out, use
 
 
-def _exact(x: np.ndarray) -> np.ndarray:
-    """Doubles while every inner product stays exact in them, else 64-bit integers."""
-    return x if x.size == 0 or np.abs(x).max() ** 2 * x.shape[1] < 2.0 ** 52 else x.astype(np.int64)
+def _exact(x: np.ndarray, largest: float) -> np.ndarray:
+    """Doubles while every inner product stays exact in them, else 64-bit integers, else integers of any size."""
+    bound = largest * largest * x.shape[1]
+    return x if bound < 2.0 ** 52 else x.astype(np.int64) if bound < 2.0 ** 62 else np.frompyfunc(int, 1, 1)(x)
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
@@ -107,14 +110,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     Components x count as floor(scale * x).  Ties go to the smaller id.  Rows
     without an id, and vectors that are NULL or hold a NULL or non-finite
     component, take no part; shorter vectors count as padded with zeros.  Rows
-    that share the query's id are its own.  Fewer than ``k`` candidates give
+    that share the query's id are its own.  Scores beyond 64 bits count as the
+    largest or smallest number of 64 bits.  Fewer than ``k`` candidates give
     fewer rows.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), is_query.alias("q")).where(
         "id is not null and v is not null")
     size = rows.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("q"), 1)).alias("q"), F.max(F.size("v")).alias("width")).first()
-    shards, blocks, width = max(1, -(-size["n"] // SHARD_ROWS)), max(1, -(-size["q"] // BLOCK_QUERIES)), size["width"] or 0
+    shards, blocks, width = max(1, -(-size["n"] // SHARD_ROWS)), max(1, -(-size["q"] // BLOCK_QUERIES)), max(1, size["width"] or 0)
 
     def pack(table: pa.Table) -> pa.Table:
         """One row per hash class: its ids and matrix, in order of id."""
@@ -145,11 +149,13 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
             out = []
             for ids, x, low, high, block, q_ids, q, scores, best in zip(*batch.columns):
                 t_ids, q_ids = (np.frombuffer(b.as_buffer(), np.int64) for b in (ids, q_ids))
-                shape = lambda b: _exact(np.frombuffer(b.as_buffer()).reshape(-1, width))
-                tree = BoxTree(t_ids, *map(shape, (x, low, high)))
+                parts = [np.frombuffer(b.as_buffer()).reshape(-1, width) for b in (x, low, high, q)]
+                largest = max(np.abs(p).max(initial=0) for p in parts)
+                *tree, asked = (_exact(p, largest) for p in parts)
+                tree = BoxTree(t_ids, *tree)
                 scores, best = (np.frombuffer(b.as_buffer(), np.int64).reshape(-1, k).copy() if b.is_valid else
                                 np.full((len(q_ids), k), fill) for b, fill in ((scores, LOWEST), (best, np.iinfo(np.int64).max)))
-                tree.search(q_ids, shape(q), k, scores, best)
+                tree.search(q_ids, asked, k, scores, best)
                 out.append((block.as_py(), q_ids.tobytes(), scores.tobytes(), best.tobytes()))
             return pa.RecordBatch.from_arrays([pa.array([o[i] for o in out], pa.binary() if i else pa.int64()) for i in range(4)],
                                               names=["block", "q_ids", "scores", "best"])
