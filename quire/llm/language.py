@@ -70,12 +70,13 @@ class LanguageModel(NamedTuple):
         return (x @ self.landmarks) / np.sqrt(np.outer(sizes, self.sizes))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        seen = [gram_presence(t) for t in texts]
-        some = [i for i, s in enumerate(seen) if s is not None]
         labels, scores = [NONE] * len(texts), np.zeros(len(texts))
-        for at in range(0, len(some) if self.languages else 0, 512):
-            rows = some[at:at + 512]
-            k = self.kernel([seen[i] for i in rows])
+        for at in range(0, len(texts) if self.languages else 0, 512):  # presence takes 256 KB a text
+            seen = {i: s for i, t in enumerate(texts[at:at + 512], at) if (s := gram_presence(t)) is not None}
+            rows = list(seen)
+            if not rows:
+                continue
+            k = self.kernel(list(seen.values()))
             out = np.hstack([k, np.ones((len(rows), 1))]) @ self.weights
             best = out.argmax(axis=1)
             for i, b, value in zip(rows, best, out.max(axis=1)):

@@ -124,6 +124,14 @@ def test_vector_search_matches_brute_force(spark, monkeypatch):
     assert vector_search.top_inner_products(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [[(1, [7e5]), (2, [8e5]), (50, [1.0])], [(1, [1e9]), (2, [2e9]), (50, [1e3])], [(1, []), (2, []), (50, [])]])
+def test_vector_search_takes_components_of_any_size(spark, rows):
+    found = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 50)
+    got = sorted((r["rank"], r["vec_id"], r["score"]) for r in found.collect())
+    score = lambda i: int(256 * sum(rows[i][1])) * int(256 * sum(rows[2][1]))
+    assert got == ([(1, 2, score(1)), (2, 1, score(0))] if score(2) else [(1, 1, 0), (2, 2, 0)])
+
+
 def test_wavelet_matrix_answers_like_a_list():
     ids = np.random.default_rng(5).integers(0, 900, 3000).astype(np.uint32)
     m = WaveletMatrix.from_bytes(WaveletMatrix.build(ids, 10).to_bytes())
@@ -142,6 +150,7 @@ def test_parts_encode_like_whole_texts():
     whole = Tokenizer.from_file(vocabulary_file(BYTE_BPE))
     rnd = random.Random(6)
     texts = ["".join(rnd.choice(" \n\t  ab'sé1!漢🙂\x85²ʰ.,_t") for _ in range(rnd.randrange(16))) for _ in range(3000)]
+    texts += ["a <|endoftext|> b", "<|endoftext|>"]
     assert [np.frombuffer(e, "<u4").tolist() for e in encoder.encode(texts)] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 

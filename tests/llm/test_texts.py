@@ -172,3 +172,15 @@ LONG = "<p>" + "A long paragraph, with commas, and some more words to read. " *
 def test_parts_beside_the_longest_stay(body, kept, dropped):
     text = main_text(f"<html><body>{body}</body></html>")
     assert all(k in text for k in ["A long paragraph", *kept]) and not any(d in text for d in dropped)
+
+
+@pytest.mark.parametrize("name", ["share-price", "social-history", "related-work", "notice-of-death", "discussion"])
+def test_article_parts_stay_whatever_they_are_called(name):
+    part = f'<div class="{name}"><p>This part belongs here, too.</p></div><div class="share-buttons">Share</div>'
+    page = f'<body><article><p>First, a sentence.</p>{part}<div class="comments"><p>I liked it, thanks.</p></div></article></body>'
+    assert main_text(page) == "First, a sentence. This part belongs here, too."
+
+
+def test_end_tags_of_deep_elements_close_their_own():
+    page = "<body><article><p>In.</p>" + "<div>" * 600 + "deep" + "</div>" * 600 + "<p>Last.</p></article><div>beside</div></body>"
+    assert main_text(page) == "In. deep Last."
