@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -28,10 +30,20 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
         apply = make()
         for batch in batches:
             yield from _slices(batch, apply, group_chars)
+        del apply
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Gives freed memory back: workers live on between jobs, and would add it to what the next one needs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+        trim(0)
+
+
 def _slices(batch: pa.RecordBatch, apply, group_chars: int) -> Iterator[pa.RecordBatch]:
     """Cuts a batch so that no slice holds more than ``group_chars`` bytes of text, unless in one row."""
     texts = next((c for c in batch.columns if pa.types.is_string(c.type) or pa.types.is_large_string(c.type)), None)

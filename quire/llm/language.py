@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.batches import map_batches
 
+ROWS_AT_ONCE = 128
 GRAM_BITS = 18
 NONE = "und"
 
@@ -71,8 +72,8 @@ class LanguageModel(NamedTuple):
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         labels, scores = [NONE] * len(texts), np.zeros(len(texts))
-        for at in range(0, len(texts) if self.languages else 0, 512):  # presence takes 256 KB a text
-            seen = {i: s for i, t in enumerate(texts[at:at + 512], at) if (s := gram_presence(t)) is not None}
+        for at in range(0, len(texts) if self.languages else 0, ROWS_AT_ONCE):  # presence takes 256 KB a text
+            seen = {i: s for i, t in enumerate(texts[at:at + ROWS_AT_ONCE], at) if (s := gram_presence(t)) is not None}
             rows = list(seen)
             if not rows:
                 continue
