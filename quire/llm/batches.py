@@ -25,6 +25,7 @@ def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.
     function needs are prepared once.
     """
     ship_package(df.sparkSession)
+    release_memory()  # what fitting a model left behind
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()

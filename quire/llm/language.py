@@ -88,16 +88,16 @@ class LanguageModel(NamedTuple):
 def fit_language_model(rows: list[tuple[str, str]], landmarks_per_language: int = 32, ridge: float = 0.01) -> LanguageModel:
     """Learns from (text, language) pairs; the first distinct texts of each language are its landmarks."""
     distinct = {text: lang for text, lang in rows if lang}
-    known = [(gram_presence(t), lang) for t, lang in sorted(distinct.items())]
-    known = [(s, lang) for s, lang in known if s is not None]
+    known = [(t, lang) for t, lang in sorted(distinct.items()) if gram_presence(t) is not None]
     languages = sorted({lang for _, lang in known})
     if not languages:
         return LanguageModel([], *[np.zeros(0)] * 4)
-    marks = [s for name in languages for s in [s for s, lang in known if lang == name][:landmarks_per_language]]
+    marks = [gram_presence(t) for name in languages for t in [t for t, lang in known if lang == name][:landmarks_per_language]]
     grams = np.flatnonzero(np.any(marks, axis=0))
     shell = LanguageModel(languages, grams, np.stack([s[grams] for s in marks], axis=1).astype(np.float32),
                           np.array([np.count_nonzero(s) for s in marks]), np.zeros(0))
-    k = np.hstack([shell.kernel([s for s, _ in known]), np.ones((len(known), 1))]).astype(np.float64)
+    parts = [known[at:at + ROWS_AT_ONCE] for at in range(0, len(known), ROWS_AT_ONCE)]  # presence is computed again rather than kept
+    k = np.hstack([np.concatenate([shell.kernel([gram_presence(t) for t, _ in part]) for part in parts]), np.ones((len(known), 1))]).astype(np.float64)
     target = np.where(np.array([lang for _, lang in known])[:, None] == np.array(languages), 1.0, -1.0)
     # Rows of a language share a weight of one, so a common language does not drown the others.
     weight = 1 / (target > 0).sum(axis=0)[target.argmax(axis=1)][:, None]
