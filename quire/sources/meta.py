@@ -50,10 +50,14 @@ def with_document(lines: DataFrame, line_col: str = "line") -> DataFrame:
     The parser stops after the first value it can read.  Put into an array
     before an end mark, a line is one value exactly if the mark comes second.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end of line"]')))
-    alone = (_json_type(v, "$[1]") == "STRING") & (F.try_variant_get(v, "$[1]", "string") == "end of line") & _json_type(v, "$[2]").isNull()
-    return lines.withColumn(
-        "doc", F.when(alone & _json_type(v, "$[0]").startswith("OBJECT"), F.try_variant_get(v, "$[0]", "variant")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end of line"]')))
+
+    def document(v: Column) -> Column:
+        alone = (_json_type(v, "$[1]") == "STRING") & (F.try_variant_get(v, "$[1]", "string") == "end of line") & _json_type(v, "$[2]").isNull()
+        return F.when(alone & _json_type(v, "$[0]").startswith("OBJECT"), F.try_variant_get(v, "$[0]", "variant"))
+
+    # As an array's only element the parsed line is computed once, however often it is read.
+    return lines.select("*", F.explode(F.transform(F.array(parsed), document)).alias("doc"))
 
 
 def documents(lines: DataFrame) -> DataFrame:
