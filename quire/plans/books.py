@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import audience, categories, network
+from quire.operators import audience, categories, fairness, network
 from quire.plans import inputs
 from quire.session import materialize, scratch_path
 from quire.sources.meta import parse_meta_lines
@@ -39,3 +39,8 @@ def also_bought_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books, reviews, ratings, prices and lengths by category."""
     return categories.category_report(_documents(spark, tables_dir), inputs.historical_reviews(spark, tables_dir))
+
+
+def fair_book_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each book's mean rating, and the one corrected for its reviewers' habits and for few ratings."""
+    return fairness.fair_ratings(fairness.book_ratings(inputs.historical_reviews(spark, tables_dir)))
