@@ -81,6 +81,30 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(mean, scale, w[:-1], float(w[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, least: float = 0.2) -> float:
+    """The share of positives among unlabelled rows.
+
+    A model that tells the two samples apart is fitted on a random half of each.
+    Above any score the other unlabelled half holds at least the prior's share
+    of what the positive half holds there, and hardly more where only positives
+    score so high: the prior is the smallest such ratio, over scores that the
+    share ``least`` of positives or more reaches.  Returns the median of five
+    splits, or 0.5 with fewer than four rows.
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    rnd = np.random.default_rng(0)
+    found = []
+    for _ in range(5):
+        positive, unlabelled = rnd.permutation(positive), rnd.permutation(unlabelled)
+        model = fit_positive_unlabelled(positive[::2], unlabelled[::2], prior=0.5, steps=300)
+        p, u = np.sort(model.score(positive[1::2])), np.sort(model.score(unlabelled[1::2]))
+        at = p[:int(len(p) * (1 - least)) + 1]
+        above = [1 - np.searchsorted(x, at) / len(x) for x in (u, p)]
+        found.append((above[0] / above[1]).min())
+    return float(np.clip(np.median(found), 0.01, 0.99))
+
+
 def _featurizer():
     hasher = WordHasher(SPACED)
 
@@ -104,7 +128,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
     The model learns from about ``rows_per_class`` texts labelled 1 and as many
     texts taken without regard to labels, all among the ``docs`` rows where
     ``learn_from`` holds.  The class prior is the labelled share of 1 among
-    these.  NULL texts count as empty and are scored like any other; NULL
+    these, or is estimated from both samples if no row is labelled 0.  NULL texts count as empty and are scored like any other; NULL
     labels are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), learn_from.alias("learn"))
@@ -119,6 +143,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col
     texts = rows.join(F.broadcast(chosen), "id").select("group", "text")
     sample = map_batches(texts, _featurizer, "group int, x array<float>").toPandas()
     groups = [np.array(sample[sample["group"] == g]["x"].tolist(), dtype=np.float64).reshape(-1, FEATURES) for g in (1, 0)]
+    if share["n"] and share["good"] == share["n"]:
+        prior = estimate_prior(*groups)
     model = docs.sparkSession.sparkContext.broadcast(fit_positive_unlabelled(*groups, prior=prior))
 
     def make():

@@ -5,7 +5,9 @@ after a credential's name (``password: ...``, ``auth = ...``) of which these
 leave a part uncovered is priced by the number of guesses an informed attacker
 needs: the cheapest way to cut the value into common words, dates, repeats,
 keyboard walks and stretches of brute force.  Values that cost enough are
-secrets too, and count as a whole.
+secrets too, and count as a whole.  Common are the usual words of passwords and
+the most frequent words of the texts themselves, so that the prose after
+``login:`` is no secret.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -39,6 +43,9 @@ COMMON_WORDS = (
     "changeme", "example", "sample", "demo", "temp", "system", "server", "database", "internet", "computer", "account",
     "house", "happy", "lucky", "star", "blue", "green", "black", "white", "orange", "purple", "silver", "golden",
     "the", "and", "you", "for", "not", "with", "this", "that", "your", "none", "null", "true", "false", "value")
+RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS)}
+WORD = re.compile(r"[^\W\d_]{3,20}")
+LONGEST_WORD = 20
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d(?:[-/.]?[0-3]\d)?)?|[0-3]?\d[-/.][01]?\d[-/.](?:19|20)?\d\d")
 
@@ -62,9 +69,10 @@ def _walk_end(value: str, i: int) -> int:
     return best
 
 
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS, limit: float = math.inf) -> float:
+def guess_cost(value: str, words: Mapping[str, int] = RANKS, limit: float = math.inf) -> float:
     """log10 of the guesses needed for ``value``: the cheapest segmentation.
 
+    ``words`` gives the rank of each common word, 0 for the most frequent.
     ``cost[i]`` is the least cost of the first i characters.  The empty value
     costs 0.  Costs of ``limit`` or more may come out as infinite: cuts that
     reach it are not followed, which keeps long values cheap to price.
@@ -80,7 +88,7 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS, limit: float =
         # One character of brute force: its alphabet's size.
         alphabet = 10 if c.isdigit() else 26 if c == value[i] and "a" <= c <= "z" else 52 if c.isalpha() else 95
         steps = [(i + 1, math.log10(alphabet))]
-        steps += [(i + len(w), math.log10(2 * rank + 2)) for rank, w in enumerate(words) if low.startswith(w, i)]
+        steps += [(end, math.log10(2 * words[low[i:end]] + 2)) for end in range(i + 3, min(len(low), i + LONGEST_WORD) + 1) if low[i:end] in words]
         if (m := DATE.match(low, i)):
             steps.append((m.end(), 4.0))
         end = _walk_end(low, i)
@@ -101,7 +109,7 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS, limit: float =
     return cost[-1]
 
 
-def find_secrets(text: str | None, min_guesses: float = 8.0) -> list[Span]:
+def find_secrets(text: str | None, words: Mapping[str, int] = RANKS, min_guesses: float = 8.0) -> list[Span]:
     """All secrets of a text by start, then kind; ``min_guesses`` is the log10 from which a value counts."""
     if not text:
         return []
@@ -118,7 +126,7 @@ def find_secrets(text: str | None, min_guesses: float = 8.0) -> list[Span]:
             while at < len(base) and base[at].value <= m.start(1):
                 covered = max(covered, base[at].end)
                 at += 1
-            if covered < m.end(1) and guess_cost(m[1], limit=min_guesses) >= min_guesses:
+            if covered < m.end(1) and guess_cost(m[1], words, min_guesses) >= min_guesses:
                 spans.append(Span(m.start(1), "guess", m.end(1), m.start(1)))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
@@ -127,13 +135,13 @@ def _listed(spans: list[Span]) -> str:
     return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans)
 
 
-def redact(text: str | None, mask: str = "<secret>") -> str | None:
+def redact(text: str | None, words: Mapping[str, int] = RANKS, mask: str = "<secret>") -> str | None:
     """The text with every secret value masked; names before a value stay.
 
     Scanning goes on until no secret is left, as masking one value can bring
     out another.
     """
-    while spans := find_secrets(text):
+    while spans := find_secrets(text, words):
         out, at = [], 0
         for s in spans:
             if s.end > at:
@@ -143,6 +151,24 @@ def redact(text: str | None, mask: str = "<secret>") -> str | None:
     return text
 
 
+def _count_words():
+    """Words of each batch with their counts.  Values after a credential's name don't count, however often they are copied."""
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = Counter()
+        for text in batch.column(0).to_pylist():
+            if text:
+                found.update(WORD.findall((CONTEXT.sub(" ", text) if ":" in text or "=" in text else text).lower()))
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["word", "n"])
+    return count
+
+
+def common_words(texts: DataFrame, text_col: str = "text", most: int = 50_000) -> dict[str, int]:
+    """Ranks of the usual words of passwords, then of the ``most`` frequent words over all texts."""
+    counts = map_batches(texts.select(text_col), _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *frequent]))}
+
+
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per text: the number of secrets of each kind, all spans, and a digest of the pattern-based ones.
 
@@ -150,9 +176,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     start.  NULL and empty texts have none.  ``base_sha256`` covers the kinds
     assign, access and hex; ``n_guess`` counts values found by guess cost.
     """
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
+
     def make():
         def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [find_secrets(t) for t in batch.column(1).to_pylist()]
+            found = [find_secrets(t, words.value) for t in batch.column(1).to_pylist()]
             base = [_listed([s for s in spans if s.kind != "guess"]) for spans in found]
             counts = [pa.array([sum(s.kind == k for s in spans) for spans in found], pa.int64()) for k in KINDS]
             return pa.RecordBatch.from_arrays([
@@ -169,10 +197,12 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with secret values masked in the text; all other columns and rows stay as they are."""
+    words = docs.sparkSession.sparkContext.broadcast(common_words(docs, text_col))
+
     def make():
         def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
             at = batch.schema.get_field_index(text_col)
-            texts = pa.array([redact(t) for t in batch.column(at).to_pylist()], batch.column(at).type)
+            texts = pa.array([redact(t, words.value) for t in batch.column(at).to_pylist()], batch.column(at).type)
             return batch.set_column(at, text_col, texts)
         return clean
 

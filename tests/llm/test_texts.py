@@ -88,6 +88,8 @@ def test_quality_of_unseen_texts(spark):
     assert sum(got[i]["predicted"] == int(i % 4 != 0) for i in range(300, 400)) >= 98
     assert all(0 <= r["score"] <= 1 for r in got.values()) and len(got) == 401
     assert score_quality(docs.limit(0), labels, F.lit(True)).count() == 0
+    only_good = {r["doc_id"]: r["predicted"] for r in score_quality(docs, labels.where("quality = 1"), F.col("doc_id") < 300).collect()}
+    assert sum(only_good[i] == int(i % 4 != 0) for i in range(300, 400)) >= 95
 
 
 # Made-up credentials.
@@ -130,6 +132,15 @@ def test_cost_limit_changes_no_verdict():
         assert (guess_cost(value) >= 8) == (guess_cost(value, limit=8.0) >= 8)
 
 
+def test_words_of_the_texts_are_no_secrets(spark):
+    # Made-up notices and credentials; the copied password consists of letters only.
+    texts = ["login: required before posting", "Posting is required. Auth: Unnecessary!", "It is unnecessary"] + ["pwd: kwvoqxjzmpf"] * 50
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in scan_secrets(docs).collect()}
+    assert [got[i] for i in range(4)] == ["", "", "", "guess:5:16"]
+    assert redact_secrets(docs).where("doc_id = 0").first()["text"] == texts[0]
+
+
 def test_masked_texts_hold_no_secret(spark):
     # Made-up credentials again.
     texts = ['password = "hunter2hunter2" and pwd: x9$Kq!z7Lm', "token=" + "a1" * 20_000, None, "", "nothing here"]
