@@ -17,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.batches import map_batches
+from quire.session import materialize
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -163,9 +165,17 @@ def _count_words():
 
 
 def common_words(texts: DataFrame, text_col: str = "text", most: int = 50_000) -> dict[str, int]:
-    """Ranks of the usual words of passwords, then of the ``most`` frequent words over all texts."""
-    counts = map_batches(texts.select(text_col), _count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    frequent = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).select("word").collect()]
+    """Ranks of the usual words of passwords, then of frequent words over all texts, ``most`` of these at most.
+
+    Words are taken by classes of similar frequency, the most frequent first,
+    as long as a whole class fits; so only chosen words reach Spark's driver.
+    """
+    counts = materialize(map_batches(texts.select(text_col), _count_words, "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n"), F.floor(8 * F.log2(F.sum("n"))).alias("class")))
+    classes = sorted(((r["class"], r["count"]) for r in counts.groupBy("class").count().collect()), reverse=True)
+    fitting = [c for (c, _), total in zip(classes, accumulate(size for _, size in classes)) if total <= most]
+    chosen = counts.where(F.col("class") >= fitting[-1]).collect() if fitting else []
+    frequent = [r["word"] for r in sorted(chosen, key=lambda r: (-r["n"], r["word"]))]
     return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *frequent]))}
 
 

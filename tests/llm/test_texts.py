@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quire.llm.language import identify_languages
 from quire.llm.main_text import extract_main_text, main_text
 from quire.llm.quality import score_quality
-from quire.llm.secrets import find_secrets, guess_cost, redact, redact_secrets, scan_secrets
+from quire.llm.secrets import COMMON_WORDS, common_words, find_secrets, guess_cost, redact, redact_secrets, scan_secrets
 from quire.llm.toxicity import score_toxicity
 
 WORDS = {"en": "the house of and river stone with green light walking".split(),
@@ -141,6 +141,14 @@ def test_words_of_the_texts_are_no_secrets(spark):
     assert redact_secrets(docs).where("doc_id = 0").first()["text"] == texts[0]
 
 
+def test_most_frequent_words_rank_first(spark):
+    texts = spark.createDataFrame([("river " * 9 + "stone " * 5 + "Moss fern",), ("stone reed",), (None,)], "text string")
+    usual = len(COMMON_WORDS)
+    assert list(common_words(texts))[usual:] == ["river", "stone", "fern", "moss", "reed"]
+    assert list(common_words(texts, most=3))[usual:] == ["river", "stone"]  # the three rare words don't all fit
+    assert len(common_words(texts.limit(0))) == usual
+
+
 def test_masked_texts_hold_no_secret(spark):
     # Made-up credentials again.
     texts = ['password = "hunter2hunter2" and pwd: x9$Kq!z7Lm', "token=" + "a1" * 20_000, None, "", "nothing here"]
