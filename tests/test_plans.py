@@ -19,6 +19,10 @@ def test_scoring_does_not_join_text_back(spark, sf0001):
     assert "SortMergeJoin" not in plan
 
 
+def test_scoring_does_not_regroup_reviews(spark, sf0001):
+    assert "hashpartitioning" not in _plan(scoring.scored_reviews(spark, sf0001))
+
+
 def test_id_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(browse.filter_by_review_id(spark, sf0001, "100"))
     assert "EqualTo(id,100)" in plan

@@ -103,3 +103,10 @@ def test_score_with_stored_model_ignores_unknown_terms(spark):
     assert rows["1"]["feature_indices"] == [0]
     assert rows["1"]["feature_values"][0] == pytest.approx(2 * math.log(2.0), rel=1e-6)
     assert rows["2"]["feature_indices_size"] == 0
+
+
+def test_a_joined_vocabulary_scores_the_same(spark, monkeypatch):
+    cleaned = clean_reviews(fixtures.reviews(spark))
+    held = sorted(map(str, TfidfRun(cleaned, vocab_size=5).scored.collect()))
+    monkeypatch.setattr("quire.operators.tfidf.BROADCAST_VOCAB_LIMIT", 4)
+    assert sorted(map(str, TfidfRun(cleaned, vocab_size=5).scored.collect())) == held
