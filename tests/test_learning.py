@@ -40,3 +40,10 @@ def test_topics_separate_planted_subjects(spark):
     top = {r["id"]: int(np.argmax(r["topicDistribution"].toArray())) for r in mixed.collect()}
     assert len({top[i] for i in range(0, 60, 2)}) == len({top[i] for i in range(1, 60, 2)}) == 1
     assert top[0] != top[1]
+
+
+def test_vectors_without_weight(spark):
+    reviews = spark.createDataFrame([(1, "ship sea"), (2, "other words"), (3, "sea"), (4, None)], "id long, reviewText string")
+    words = spark.createDataFrame([(0, "ship", 1.5), (1, "sea", 0.0)], "term_index int, term string, idf double")
+    vectors = operators.vectorize(reviews, words)
+    assert [r["id"] for r in vectors.where(operators.has_weight("features")).collect()] == [1]
