@@ -1,6 +1,8 @@
+import numpy as np
+import pandas as pd
 import pytest
 
-from quire.operators import search
+from quire.operators import relevance, search
 from quire.operators.cleaning import clean_reviews
 from quire.operators.tfidf import TfidfRun
 
@@ -59,3 +61,28 @@ def test_preview_cuts_text(spark):
                                "id string, reviewText string, feature_indices_size int, overall string")
     got = {r["id"]: r["text"] for r in search.preview(df).collect()}
     assert got == {"1": "x" * 17 + "...", "2": "short"}
+
+
+def test_a_task_passes_on_only_what_a_page_can_show():
+    # Made-up reviews of three words, in 30 batches.
+    rng = np.random.default_rng(3)
+    weights = rng.random((3000, 3)).round(3) + 0.001
+    frame = pd.DataFrame({"uid": range(3000), "id": [str(i) for i in range(3000)], "terms": [[0, 1, 2]] * 3000, "weights": weights.tolist()})
+    phrases = pd.DataFrame({"group": ["txt:a", "txt:a b"], "wanted": [5, 3], "terms": [[0], [0, 1]], "weights": [[1.0], [0.6, 0.8]]})
+    found = pd.concat(relevance._matcher(phrases, 3)(frame[i:i + 100] for i in range(0, 3000, 100)))
+    unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    for group, wanted, phrase in (("txt:a", 5, [1, 0, 0]), ("txt:a b", 3, [0.6, 0.8, 0])):
+        scores = np.sort((unit @ phrase).round(6))[::-1]
+        assert sorted(found[found["group"] == group]["score"], reverse=True) == scores[scores >= scores[wanted - 1]].tolist()
+
+
+def test_phrases_that_weigh_alike_share_a_ranking(spark):
+    # Made-up calls over the made-up reviews; the last one asks for a later page.
+    calls = [(1, "good", "1", "3"), (2, "good  good", "1", "2"), (3, "zzz", "1", "3"), (4, " good", "2", "1")]
+    requests = spark.createDataFrame(calls, "request_id long, review_text string, page_num string, page_size string").selectExpr(
+        "*", "'reviewText' filter", "string(null) review_id", "string(null) feature_length")
+    run = TfidfRun(clean_reviews(fixtures.reviews(spark)), vocab_size=5)
+    got = sorted(tuple(r) for r in relevance.relevance_search(requests, run.keyed, run.vocabulary, 5).collect())
+    best = [("1", 0.850842), ("7", 0.707107), ("2", 0.474573)]
+    assert got == [(1, i + 1, *best[i]) for i in range(3)] + [(2, i + 1, *best[i]) for i in range(2)] + [(4, 2, *best[1])]
+    assert relevance.relevance_search(requests.where("request_id = 3"), run.keyed, run.vocabulary, 5).count() == 0
