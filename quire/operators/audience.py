@@ -12,13 +12,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.sequences import rank_within
 from quire.session import materialize, ship_package
 
-BOOKS_PER_SLOT = 200
+BOOKS_PER_SLOT = 1_000
+MOST_SLOTS = 48            # every slot reads all pairs, so they are copied this often at most
+READERS_PER_ROW = 1_000_000
+PARTNERS_HELD = 1_000_000  # pairs of books that a task holds before it drops all but the best
 FACTOR_BLOCK = 20_000   # books scored at once, by falling length of their factors
 SCORES_AT_ONCE = 4_000_000
 
@@ -29,21 +32,90 @@ def reviewer_books(historical_reviews: DataFrame) -> DataFrame:
         F.min("id").alias("first_id"))
 
 
-def shared_reviewers(pairs: DataFrame) -> DataFrame:
-    """(asin, other_asin, shared) for every two books with a common reviewer, once with asin < other_asin.
+def _numbered(values: DataFrame, name: str) -> DataFrame:
+    """Distinct values with consecutive numbers from 0, in their order."""
+    column = values.columns[0]
+    ranked = rank_within(values.distinct().withColumn("_all", F.lit(0)), "_all", [F.col(column)])
+    return materialize(ranked.select(column, (F.col("rank") - 1).cast("int").alias(name)))
+
+
+class _Slot:
+    """The books of one slot with their best partners so far.
 
-    Books of one reviewer meet each other in slots: each of them goes to one
-    slot and is compared with all later books there, so a reviewer of
-    thousands of books is spread over many tasks.  Counts are summed before
-    they are shuffled.
+    ``readers`` holds the reviewers of each book by its place in the slot; all
+    books are then compared with them one by one.
     """
-    slots = pairs.groupBy("reviewer_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "reviewer_id", F.ceil(F.col("n") / BOOKS_PER_SLOT).cast("int").alias("slots"))
-    placed = materialize(pairs.select("reviewer_id", "asin").join(slots, "reviewer_id"))
-    left = placed.select("reviewer_id", "asin", F.pmod(F.xxhash64("asin"), F.col("slots")).cast("int").alias("slot"))
-    right = placed.select("reviewer_id", F.col("asin").alias("other_asin"), F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
-    return left.join(right, ["reviewer_id", "slot"]).where("asin < other_asin").groupBy("asin", "other_asin").agg(
-        F.count(F.lit(1)).alias("shared"))
+
+    def __init__(self, readers: dict[int, list[np.ndarray]], k: int):
+        self.k = k
+        places = np.array(list(readers), dtype=np.int64)
+        lists = [np.concatenate(parts) for parts in readers.values()]
+        every, books = np.concatenate(lists), np.repeat(places, [len(x) for x in lists])
+        self.books = books[np.argsort(every, kind="stable")]
+        self.starts = np.searchsorted(np.sort(every), np.arange(every.max() + 3))  # of each reviewer's books
+        self.sizes = np.bincount(books)
+        self.least = np.zeros(len(self.sizes), dtype=np.float32)  # share of both sizes that a partner's shared reviewers must reach
+        self.shared = np.zeros(len(self.sizes), dtype=np.float32)
+        self.held, self.rows = [], 0
+
+    def count(self, readers: np.ndarray) -> None:
+        """Adds some reviewers of the compared book to the counts of those they share with each book here."""
+        readers = np.minimum(readers, len(self.starts) - 2)
+        first, books = self.starts[readers], self.starts[readers + 1] - self.starts[readers]
+        busy = books > 64
+        for start, n in zip(first[busy], books[busy]):
+            self.shared[self.books[start:start + n]] += 1
+        first, books = first[~busy], books[~busy]
+        if total := books.sum():
+            np.add.at(self.shared, self.books[np.repeat(first - np.cumsum(books) + books, books) + np.arange(total)], 1)
+
+    def compare(self, other: int, size: int, own_place: int | None) -> None:
+        """Keeps the books here for which the counted one, ``other`` with ``size`` reviewers, can be among the best."""
+        if own_place is not None:
+            self.shared[own_place] = 0
+        found = np.flatnonzero(self.shared >= np.maximum(self.least * (self.sizes + size), 0.5))
+        self.held.append(np.stack([found, np.full(len(found), other), self.shared[found].astype(np.int64), np.full(len(found), size)]))
+        self.rows += len(found)
+        self.shared[:] = 0
+        if self.rows > PARTNERS_HELD + len(self.sizes) * self.k:
+            self.best()
+
+    def best(self) -> pd.DataFrame:
+        """Drops all but each book's ``k`` best partners and returns these."""
+        book, other, shared, size = np.concatenate(self.held, axis=1)
+        similarity = shared / (self.sizes[book] + size - shared)
+        order = np.lexsort([other, -shared, -similarity, book])
+        rank = np.arange(len(book)) - np.searchsorted(book[order], book[order]) + 1
+        order, rank = order[rank <= self.k], rank[rank <= self.k]
+        self.held, self.rows = [np.stack([book, other, shared, size])[:, order]], len(order)
+        last = order[rank == self.k]
+        self.least[book[last]] = similarity[last] / (1 + similarity[last]) * (1 - 1e-5)  # less, for rounding
+        return pd.DataFrame({"item": book[order], "rank": rank, "other": other[order], "shared": shared[order], "similarity": similarity[order]})
+
+
+def _best_partners(slots: int, k: int):
+    """Finds the best partners of one slot's books: its own books come first, then all books, each in one or more rows."""
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, slot, number, current, size = {}, None, 0, None, 0
+        place = lambda item: item // slots if item % slots == number else None
+        for frame in frames:
+            for item, is_own, readers in zip(frame["item"], frame["own"], frame["readers"]):
+                if is_own:
+                    number = item % slots
+                    own.setdefault(item // slots, []).append(readers)
+                    continue
+                if slot is None:
+                    slot = _Slot(own, k)
+                if item != current and current is not None:
+                    slot.compare(current, size, place(current))
+                    size = 0
+                slot.count(readers)
+                current, size = item, size + len(readers)
+        if slot is not None:
+            slot.compare(current, size, place(current))
+            found = slot.best()
+            yield found.assign(item=found["item"] * slots + number)
+    return best
 
 
 def most_similar_books(pairs: DataFrame, k: int = 10) -> DataFrame:
@@ -51,28 +123,27 @@ def most_similar_books(pairs: DataFrame, k: int = 10) -> DataFrame:
 
     similarity = reviewers of both / reviewers of at least one.  Ties go to the
     larger ``shared``, then to the smaller asin.
+
+    A busy reviewer links thousands of books with each other, so linked books
+    are never listed.  Books are dealt out over slots; each slot's task reads
+    the reviewers of all books and keeps the best partners of its own.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shared = shared_reviewers(pairs)
-    sizes = pairs.groupBy("asin").agg(F.count(F.lit(1)).alias("reviewers"))
-    both = shared.join(sizes, "asin").join(sizes.select(F.col("asin").alias("other_asin"), F.col("reviewers").alias("others")), "other_asin")
-    scored = both.withColumn("similarity", F.col("shared") / (F.col("reviewers") + F.col("others") - F.col("shared")))
-    directed = scored.select("shared", "similarity", F.explode(F.array(
-        F.struct("asin", "other_asin"), F.struct(F.col("other_asin").alias("asin"), F.col("asin").alias("other_asin")))).alias("p")).select("p.*", "shared", "similarity")
-    # Spark keeps k rows per book in every partition before it shuffles for this window.
-    best = Window.partitionBy("asin").orderBy(F.desc("similarity"), F.desc("shared"), "other_asin")
-    return directed.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    ship_package(pairs.sparkSession)
+    users, items = _numbered(pairs.select("reviewer_id"), "user"), _numbered(pairs.select("asin"), "item")  # items in the order of asin
+    slots = max(1, min(MOST_SLOTS, -(-items.count() // BOOKS_PER_SLOT)))
+    readers = pairs.join(users, "reviewer_id").join(items, "asin").groupBy("item", F.floor(F.col("user") / READERS_PER_ROW)).agg(
+        F.collect_list("user").alias("readers"))
+    copies = readers.select("item", "readers", F.explode(F.sequence(F.lit(-1), F.lit(slots - 1))).alias("slot")).select(
+        "item", "readers", (F.col("slot") < 0).alias("own"), F.when(F.col("slot") < 0, F.col("item") % slots).otherwise(F.col("slot")).alias("slot"))
+    dealt = copies.repartitionById(slots, F.col("slot").cast("int")).sortWithinPartitions(F.desc("own"), "item")
+    best = dealt.select("item", "own", "readers").mapInPandas(
+        _best_partners(slots, k), "item int, rank int, other int, shared long, similarity double")
+    return best.join(items, "item").join(items.select(F.col("item").alias("other"), F.col("asin").alias("other_asin")), "other").select(
         "asin", "rank", "other_asin", "shared", "similarity")
 
 
-def _numbered(values: DataFrame, name: str) -> DataFrame:
-    """Distinct values with consecutive numbers from 0, which the factor model needs."""
-    column = values.columns[0]
-    ranked = rank_within(values.distinct().withColumn("_all", F.lit(0)), "_all", [F.col(column)])
-    return materialize(ranked.select(column, (F.col("rank") - 1).cast("int").alias(name)))
-
-
 def fit_tastes(pairs: DataFrame, model_path: str, rank: int = 8, weight: float = 1.0, penalty: float = 1.0,
                steps: int = 10, seed: int = 7) -> tuple[ALSModel, DataFrame, DataFrame]:
     """A latent-factor model of who reviews what, stored at ``model_path``/model.

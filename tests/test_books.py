@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 
 from quire.operators import audience
 from quire.operators.audience import best_unread, most_similar_books, recommend_books, reviewer_books
@@ -91,3 +92,25 @@ def test_category_figures_by_hand(spark):
     # Books: points (4, 2), (4, 4) and (6, 6), whose correlation is the square root of 3/4.
     assert got["Books"][:5] == (2, 4, 13 / 3, 14 / 3, 4.0) and abs(got["Books"][5] - 0.75 ** 0.5) < 1e-12
     assert got["Poems"] == (2, 4, 11 / 3, 4.0, 2.0, None) and len(got) == 2
+
+
+def test_a_slot_keeps_only_the_best_partners(monkeypatch):
+    monkeypatch.setattr(audience, "PARTNERS_HELD", 100)
+    # One made-up reviewer has all 300 books, which links every two of them; book 7 comes in two rows.
+    rng = np.random.default_rng(5)
+    readers = [np.array([0, *rng.choice(np.arange(1, 40), 1 + i % 6, replace=False)]) for i in range(300)]
+    rows = [(i, False, r) for i, r in enumerate(readers)]
+    rows[7:8] = [(7, False, readers[7][:1]), (7, False, readers[7][1:])]
+    rows = [(i, True, readers[i]) for i in range(1, 300, 3)] + rows
+    frame = pd.DataFrame(rows, columns=["item", "own", "readers"])
+    kept = []
+    best = audience._Slot.best
+    monkeypatch.setattr(audience._Slot, "best", lambda slot: kept.append(slot.rows) or best(slot))
+    found = pd.concat(audience._best_partners(3, 2)(frame[i:i + 50] for i in range(0, len(frame), 50)))
+    assert max(kept) < 1000  # of 30,000 linked pairs
+    sets = [set(r.tolist()) for r in readers]
+    want = set()
+    for i in range(1, 300, 3):
+        order = sorted((-len(sets[i] & x) / len(sets[i] | x), -len(sets[i] & x), j) for j, x in enumerate(sets) if j != i)
+        want |= {(i, rank, j, -n, -s) for rank, (s, n, j) in enumerate(order[:2], 1)}
+    assert set(found.itertuples(index=False, name=None)) == want
